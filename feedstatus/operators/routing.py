@@ -63,7 +63,7 @@ def compose_outbox(stores: DataFrame, routed: DataFrame, status_date, feed_has_r
 
     d = as_date(status_date)
     counts = routed_counts(routed)
-    out = stores.join(counts, "store_name", "left").crossJoin(F.broadcast(feed_has_rows.limit(1).select()))
+    out = stores.join(counts, "store_name", "left").where(feed_has_rows.select(F.lit(1)).limit(1).exists())
     n = F.coalesce(F.col("row_count"), F.lit(0)).cast("long")
     return out.select(
         "store_name",
