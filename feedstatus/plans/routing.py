@@ -9,7 +9,7 @@ from feedstatus.functions.dates import lookback_date, weekday
 from feedstatus.functions.naming import attachment_name, report_subject, search_date, sheet_date
 from feedstatus.operators import routing as RT
 from feedstatus.operators.ordering import number_within
-from feedstatus.plans.reports import FEED_CARRY, change_report
+from feedstatus.plans.reports import change_report
 from feedstatus.plans.settings import CURRENT_CONFIG_ID, PREVIOUS_CONFIG_ID, TABLE_STATUS_DATE, YEAR_END, YEAR_START
 from feedstatus.session import work_dir
 from feedstatus.sinks.tables import replace_table
@@ -139,5 +139,3 @@ def lookback_dates(spark: SparkSession, root: str) -> DataFrame:
         lookback_date("run_date").alias("status_date"),
     )
 
-
-__all__ = ["FEED_CARRY"]
