@@ -61,3 +61,34 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A new, empty folder name under :func:`work_dir` for one run of a job."""
     return work_dir(spark, *parts, uuid.uuid4().hex)
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_code(spark: SparkSession) -> None:
+    """Make this package importable by Python workers that run its pandas functions.
+
+    Once per session the package is zipped into the work folder and added with
+    ``addPyFile`` (what ``spark-submit --py-files`` does).  When the work folder
+    is not a local path, the package is expected to be installed on the
+    executors or passed with ``--py-files``.
+    """
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    target = work_dir(spark, "code")
+    if target.startswith("file:"):
+        target = "/" + target[len("file:"):].lstrip("/")
+    if "://" not in target:
+        import zipfile
+        from pathlib import Path
+
+        package = Path(__file__).resolve().parent
+        os.makedirs(target, exist_ok=True)
+        archive = os.path.join(target, f"feedstatus-{uuid.uuid4().hex[:8]}.zip")
+        with zipfile.ZipFile(archive, "w") as z:
+            for path in package.rglob("*.py"):
+                z.write(path, os.path.join("feedstatus", str(path.relative_to(package))))
+        sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))

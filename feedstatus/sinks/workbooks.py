@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedstatus.schemas import REPORT_COLUMNS, REPORT_HEADERS
+from feedstatus.session import ship_code
 from feedstatus.sinks.files import put_bytes, safe_name
 
 SHEET_ROW_LIMIT = 1_048_576
@@ -161,6 +162,7 @@ def export_store_workbooks(
     ``<out_dir>/<store, escaped>/<file name, escaped>``, so rewriting a run
     replaces its files.  Stores without rows get no file.
     """
+    ship_code(numbered.sparkSession)
     cols = ["store_name", "row_num", *REPORT_COLUMNS]
     grouped = numbered.select(*cols).withColumn(
         "file_seq", (F.floor((F.col("row_num") - 1) / max_rows) + 1).cast("int")
