@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedstatus.functions.dates import lookback_date, next_working_day, working_days
+from feedstatus.functions.keys import prefix_of
 from feedstatus.operators import routing as RT
 from feedstatus.operators.classify import allowed_items, status_basis, status_rows, with_basis
 from feedstatus.operators.ordering import number_within
@@ -33,6 +34,7 @@ from feedstatus.plans.settings import (
     YEAR_END,
     YEAR_START,
 )
+from feedstatus.schemas import DROPPED_COLUMNS
 from feedstatus.session import fresh_dir, work_dir
 from feedstatus.sinks.landing import land_attachments
 from feedstatus.sinks.tables import replace_partitions, replace_table
@@ -167,23 +169,43 @@ def _month_chunks(days: list[dt.date]) -> list[list[dt.date]]:
     return [chunks[k] for k in sorted(chunks)]
 
 
+def ensure_status_table(spark: SparkSession, path: str, items: DataFrame, history: DataFrame,
+                        catalog: DataFrame) -> DataFrame:
+    """Per-key status counts stored at ``path``, covering at least the keys of ``items``.
+
+    Keys not yet stored are computed (history and catalog are read only for
+    them) and appended, one row per key even when it has no history or
+    listing.  A key's counts never change while history and catalog stay the
+    same, so earlier rows stay valid and a resumed job reuses them.
+    """
+    keys = items.select("match_key").distinct()
+    needed = keys
+    if _table_exists(spark, path):
+        needed = keys.join(spark.read.parquet(path).select("match_key"), "match_key", "left_anti")
+    if needed.limit(1).count() > 0:
+        needed = needed.checkpoint(eager=True)
+        found = status_basis(history, catalog, needed)
+        rows = needed.join(found, "match_key", "left").select(
+            "match_key", "latest_date",
+            *[F.coalesce(c, F.lit(0)).alias(c) for c in ("latest_ties", "latest_deletes", "listings", "listed_rows")],
+        )
+        rows.write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
 def backfill_runs(spark: SparkSession, root: str, out: str, first: dt.date = YEAR_START,
                   last: dt.date = YEAR_END) -> DataFrame:
     """Routed rows of every working-day run from ``first`` to ``last``, one partition per run date.
 
-    Statuses are computed once for every allowed item of the covered feed and
-    stored; run dates are then written a month at a time, each month replacing
-    its partitions and then being recorded as complete.  After a stop the
-    next call resumes at the first month not complete.
+    Run dates are written a month at a time: each month replaces its
+    partitions and is then recorded as complete, so after a stop the next call
+    resumes at the first month not complete.  Statuses come from a stored
+    per-key table that only grows by the keys a month adds.
     """
     feed = with_run_date(feed_table(spark, root), first, last)
     check_feed_columns(feed)
-    basis_path, progress_path, runs_path = f"{out}/basis", f"{out}/progress", f"{out}/runs"
-    if not _table_exists(spark, basis_path):
-        items = allowed_items(feed, PREFIXES)
-        basis = status_basis(history_table(spark, root), catalog_table(spark, root), items)
-        replace_table(basis, basis_path)
-    basis = spark.read.parquet(basis_path)
+    history, catalog = history_table(spark, root), catalog_table(spark, root)
+    basis_path, progress_path, runs_path = f"{out}/status_by_key", f"{out}/progress", f"{out}/runs"
     done = set()
     if _table_exists(spark, progress_path):
         done = {r["run_date"] for r in spark.read.parquet(progress_path).collect()}  # at most one row per day
@@ -196,8 +218,8 @@ def backfill_runs(spark: SparkSession, root: str, out: str, first: dt.date = YEA
         lo, hi = status_date_of(min(chunk)), max(chunk)
         rows = feed.where((F.col("received_at") >= _ts(lo)) & (F.col("received_at") < _ts(hi)))
         rows = rows.where(F.col("run_date").isin(chunk)).withColumn("status_date", lookback_date("run_date"))
-        rows = rows.drop("contract_number", "bpa_number", "sin", "price_category", "sched_price", "cost_price")
-        rows = rows.withColumn("prefix", F.substring("item_number", 1, 4))
+        basis = ensure_status_table(spark, basis_path, allowed_items(rows, PREFIXES), history, catalog)
+        rows = rows.drop(*DROPPED_COLUMNS).withColumn("prefix", prefix_of("item_number"))
         report = status_rows(with_basis(rows, basis, PREFIXES)).select("run_date", *FEED_CARRY, *REPORT_TAIL)
         routed = RT.route_report(report, routes).select("run_date", *ROUTED_COLUMNS)
         replace_partitions(routed, runs_path, ["run_date"])
