@@ -18,17 +18,21 @@ from feedstatus.operators.joins import BROADCAST_ROW_LIMIT, is_small
 ROUTE_COLUMNS = ["store_name", "store_pos", "prefix_pos"]
 
 
-def _sized(routes: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    return F.broadcast(routes) if is_small(routes, limit) else routes
+def _sized(routes: DataFrame, small: bool | None = None, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    if small is None:
+        small = is_small(routes, limit)
+    return F.broadcast(routes) if small else routes
 
 
-def route_report(report: DataFrame, routes: DataFrame) -> DataFrame:
+def route_report(report: DataFrame, routes: DataFrame, small_routes: bool | None = None) -> DataFrame:
     """One row per (route, report row) with equal prefixes (exact; a null prefix matches nothing).
 
     Output: ``store_name, store_pos, prefix_pos`` then all report columns unchanged.
+    ``small_routes`` passes on a size check already made; by default the route
+    table is counted here.
     """
     r = routes.select(*ROUTE_COLUMNS, F.col("prefix").alias("_route_prefix"))
-    joined = report.join(_sized(r), report["prefix"] == F.col("_route_prefix"), "inner")
+    joined = report.join(_sized(r, small_routes), report["prefix"] == F.col("_route_prefix"), "inner")
     return joined.select(*ROUTE_COLUMNS, *report.columns)
 
 

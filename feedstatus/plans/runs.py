@@ -22,6 +22,7 @@ from feedstatus.functions.dates import lookback_date, next_working_day, working_
 from feedstatus.functions.keys import prefix_of
 from feedstatus.operators import routing as RT
 from feedstatus.operators.classify import allowed_items, status_basis, status_rows, with_basis
+from feedstatus.operators.joins import is_small
 from feedstatus.operators.ordering import number_within
 from feedstatus.operators.report import REPORT_TAIL, build_report, check_feed_columns, report_rows
 from feedstatus.plans import mail as MP
@@ -144,12 +145,7 @@ def report_archive_merge(spark: SparkSession, root: str) -> DataFrame:
     archive = fresh_dir(spark, "report_archive", source_key(root))
     for run_date in (TABLE_RUN_DATE, NEXT_RUN_DATE, TABLE_RUN_DATE):
         merge_run(archive, run_date, table_routed(spark, root, run_date))
-    schema_like = table_routed(spark, root, TABLE_RUN_DATE)
-    archived = spark.read.parquet(archive)
-    return archived.select(
-        F.col("run_date").cast("date").alias("run_date"),
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema_like.schema.fields],
-    )
+    return _read_runs(spark, archive)
 
 
 # ---------------------------------------------------------------- backfill
@@ -162,10 +158,10 @@ def with_run_date(feed: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     return tagged.where((F.col("run_date") >= F.lit(first)) & (F.col("run_date") <= F.lit(last)))
 
 
-def _month_chunks(days: list[dt.date]) -> list[list[dt.date]]:
+def _month_chunks(days: list[dt.date], months_per_job: int = 1) -> list[list[dt.date]]:
     chunks: dict[tuple[int, int], list[dt.date]] = {}
     for d in days:
-        chunks.setdefault((d.year, d.month), []).append(d)
+        chunks.setdefault((d.year, (d.month - 1) // months_per_job), []).append(d)
     return [chunks[k] for k in sorted(chunks)]
 
 
@@ -194,13 +190,14 @@ def ensure_status_table(spark: SparkSession, path: str, items: DataFrame, histor
 
 
 def backfill_runs(spark: SparkSession, root: str, out: str, first: dt.date = YEAR_START,
-                  last: dt.date = YEAR_END) -> DataFrame:
+                  last: dt.date = YEAR_END, months_per_job: int = 3) -> DataFrame:
     """Routed rows of every working-day run from ``first`` to ``last``, one partition per run date.
 
-    Run dates are written a month at a time: each month replaces its
-    partitions and is then recorded as complete, so after a stop the next call
-    resumes at the first month not complete.  Statuses come from a stored
-    per-key table that only grows by the keys a month adds.
+    Run dates are written ``months_per_job`` calendar months per job: each job
+    replaces its run dates' partitions and then records them as complete, so
+    after a stop the next call resumes at the first run date not complete (a
+    job's partitions are committed together).  Statuses come from a stored
+    per-key table that only grows by the keys new feed rows add.
     """
     feed = with_run_date(feed_table(spark, root), first, last)
     check_feed_columns(feed)
@@ -211,17 +208,19 @@ def backfill_runs(spark: SparkSession, root: str, out: str, first: dt.date = YEA
         done = {r["run_date"] for r in spark.read.parquet(progress_path).collect()}  # at most one row per day
     routes = enabled_routes(read_table(spark, root, "route_configs"), CURRENT_CONFIG_ID)
     all_days = [r["run_date"] for r in working_days(spark, first, last).collect()]  # the calendar, not data
-    for chunk in _month_chunks(all_days):
-        if set(chunk) <= done:
-            continue
+    todo = [chunk for chunk in _month_chunks(all_days, months_per_job) if not set(chunk) <= done]
+    if not todo:
+        return _read_runs(spark, runs_path)
+    basis = ensure_status_table(spark, basis_path, allowed_items(feed, PREFIXES), history, catalog)
+    small_routes = is_small(routes)
+    for chunk in todo:
         # The received_at bounds reach the Parquet scan; run_date then picks the chunk's rows exactly.
         lo, hi = status_date_of(min(chunk)), max(chunk)
         rows = feed.where((F.col("received_at") >= _ts(lo)) & (F.col("received_at") < _ts(hi)))
         rows = rows.where(F.col("run_date").isin(chunk)).withColumn("status_date", lookback_date("run_date"))
-        basis = ensure_status_table(spark, basis_path, allowed_items(rows, PREFIXES), history, catalog)
         rows = rows.drop(*DROPPED_COLUMNS).withColumn("prefix", prefix_of("item_number"))
         report = status_rows(with_basis(rows, basis, PREFIXES)).select("run_date", *FEED_CARRY, *REPORT_TAIL)
-        routed = RT.route_report(report, routes).select("run_date", *ROUTED_COLUMNS)
+        routed = RT.route_report(report, routes, small_routes).select("run_date", *ROUTED_COLUMNS)
         replace_partitions(routed, runs_path, ["run_date"])
         marks = spark.createDataFrame([(d,) for d in chunk], "run_date date")
         marks.write.mode("append").parquet(progress_path)
