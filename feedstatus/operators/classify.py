@@ -33,8 +33,6 @@ from feedstatus.functions.keys import (
 )
 from feedstatus.operators.joins import BROADCAST_ROW_LIMIT, is_small, repeat_rows, restrict_to_keys
 
-STATUSES = ("Delete", "Change", "Add")
-
 
 def keyed_history(history: DataFrame, case_sensitive: bool = False) -> DataFrame:
     """History rows with their comparable key and delete test; every row kept."""
@@ -112,6 +110,7 @@ def status_basis(
     keys: DataFrame | None = None,
     case_sensitive: bool = False,
     broadcast_limit: int = BROADCAST_ROW_LIMIT,
+    small: bool | None = None,
 ) -> DataFrame:
     """Per match key: ``latest_date, latest_ties, latest_deletes, listings, listed_rows``.
 
@@ -119,9 +118,11 @@ def status_basis(
     computed; a measured-small key relation is broadcast into the history and
     catalog scans so neither table is shuffled for keys nobody asked about.
     Without ``keys`` every key of history or catalog is covered, which is what
-    a stream needs when it cannot know its keys in advance.
+    a stream needs when it cannot know its keys in advance.  ``small`` passes
+    on a size check of ``keys`` already made.
     """
-    small = keys is not None and is_small(keys.select("match_key").distinct(), broadcast_limit)
+    if small is None:
+        small = keys is not None and is_small(keys.select("match_key").distinct(), broadcast_limit)
     hist = restrict_to_keys(keyed_history(history, case_sensitive), keys, "match_key", small)
     cat = restrict_to_keys(keyed_catalog(catalog, case_sensitive), keys, "match_key", small)
     basis = latest_action_counts(hist).join(listing_counts(cat), "match_key", "full_outer")
@@ -157,15 +158,21 @@ def with_basis(
     prefixes=DEFAULT_ALLOWED_PREFIXES,
     case_sensitive: bool = False,
     item_col: str = "item_number",
+    broadcast_basis: bool = False,
 ) -> DataFrame:
-    """Attach ``statuses`` (array of (status, n)) to each row; null when the item is not allowed."""
+    """Attach ``statuses`` (array of (status, n)) to each row; null when the item is not allowed.
+
+    The basis has one row per key, so the join never multiplies rows.  Set
+    ``broadcast_basis`` only when the basis is known to be small (it was built
+    for a key relation whose size was checked): the rows are then never shuffled.
+    """
     keyed = rows.withColumn(
         "_mk", F.when(is_allowed(item_col, prefixes), match_key(item_col, case_sensitive))
     )
     b = basis.select(
         F.col("match_key").alias("_mk"), "latest_ties", "latest_deletes", "listings", "listed_rows"
     )
-    joined = keyed.join(b, "_mk", "left")
+    joined = keyed.join(F.broadcast(b) if broadcast_basis else b, "_mk", "left")
     statuses = F.when(
         F.col("_mk").isNotNull(),
         status_counts_expr(F.col("latest_ties"), F.col("latest_deletes"), F.col("listings"), F.col("listed_rows")),
@@ -194,8 +201,9 @@ def classify_changes(
 ) -> DataFrame:
     """``(item_number, status)``: the statuses of each distinct allowed feed spelling."""
     items = allowed_items(feed, prefixes, case_sensitive)
-    basis = status_basis(history, catalog, items, case_sensitive)
-    labelled = with_basis(items.select("item_number"), basis, prefixes, case_sensitive)
+    small = is_small(items.select("match_key").distinct())
+    basis = status_basis(history, catalog, items, case_sensitive, small=small)
+    labelled = with_basis(items.select("item_number"), basis, prefixes, case_sensitive, broadcast_basis=small)
     return status_rows(labelled).select("item_number", "status")
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from feedstatus.functions.keys import DEFAULT_ALLOWED_PREFIXES, prefix_of
 from feedstatus.operators.classify import allowed_items, status_basis, status_rows, with_basis
+from feedstatus.operators.joins import is_small
 from feedstatus.schemas import DROPPED_COLUMNS, FEED_COLUMNS
 
 # Report columns after the carried position columns, as the table-fed report lists them.
@@ -56,10 +57,11 @@ def report_rows(
     """
     check_feed_columns(feed)
     items = allowed_items(feed, prefixes, case_sensitive)
-    basis = status_basis(history, catalog, items, case_sensitive)
+    small = is_small(items.select("match_key").distinct())
+    basis = status_basis(history, catalog, items, case_sensitive, small=small)
     rows = feed.drop(*DROPPED_COLUMNS).withColumn("prefix", prefix_of("item_number"))
     rows = rows.withColumn("status_date", as_date(status_date))
-    return status_rows(with_basis(rows, basis, prefixes, case_sensitive))
+    return status_rows(with_basis(rows, basis, prefixes, case_sensitive, broadcast_basis=small))
 
 
 def build_report(

@@ -213,13 +213,15 @@ def backfill_runs(spark: SparkSession, root: str, out: str, first: dt.date = YEA
         return _read_runs(spark, runs_path)
     basis = ensure_status_table(spark, basis_path, allowed_items(feed, PREFIXES), history, catalog)
     small_routes = is_small(routes)
+    small_basis = is_small(basis)
     for chunk in todo:
         # The received_at bounds reach the Parquet scan; run_date then picks the chunk's rows exactly.
         lo, hi = status_date_of(min(chunk)), max(chunk)
         rows = feed.where((F.col("received_at") >= _ts(lo)) & (F.col("received_at") < _ts(hi)))
         rows = rows.where(F.col("run_date").isin(chunk)).withColumn("status_date", lookback_date("run_date"))
         rows = rows.drop(*DROPPED_COLUMNS).withColumn("prefix", prefix_of("item_number"))
-        report = status_rows(with_basis(rows, basis, PREFIXES)).select("run_date", *FEED_CARRY, *REPORT_TAIL)
+        report = status_rows(with_basis(rows, basis, PREFIXES, broadcast_basis=small_basis))
+        report = report.select("run_date", *FEED_CARRY, *REPORT_TAIL)
         routed = RT.route_report(report, routes, small_routes).select("run_date", *ROUTED_COLUMNS)
         replace_partitions(routed, runs_path, ["run_date"])
         marks = spark.createDataFrame([(d,) for d in chunk], "run_date date")
