@@ -44,11 +44,13 @@ def unrouted_rows(report: DataFrame, routes: DataFrame) -> DataFrame:
 
 def prefix_coverage(routes: DataFrame, report: DataFrame) -> DataFrame:
     """Each route with ``found``: does any report row carry exactly its prefix?"""
-    present = report.select(F.col("prefix").alias("_p")).where(F.col("_p").isNotNull()).distinct()
-    present = present.join(
-        F.broadcast(routes.select(F.col("prefix").alias("_p")).distinct()), "_p", "left_semi"
-    ).withColumn("found", F.lit(True))
-    out = routes.join(present, routes["prefix"] == present["_p"], "left")
+    wanted = routes.select(F.col("prefix").alias("_p")).distinct()
+    small = is_small(wanted)
+    present = report.select(F.col("prefix").alias("_p")).where(F.col("_p").isNotNull())
+    present = present.join(F.broadcast(wanted) if small else wanted, "_p", "left_semi").distinct()
+    present = present.withColumn("found", F.lit(True))
+    # ``present`` holds at most the routes' distinct prefixes, so it is as small as the check found them.
+    out = routes.join(F.broadcast(present) if small else present, routes["prefix"] == present["_p"], "left")
     return out.select("store_name", "prefix_pos", "prefix", F.coalesce("found", F.lit(False)).alias("found"))
 
 
