@@ -303,13 +303,22 @@ def upsert_item_status(spark: SparkSession, table: str, report: DataFrame) -> Da
     return replace_table(result.checkpoint(eager=True), table)
 
 
-def current_item_status_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Current status of every item classified in the year's runs, merged run by run."""
+def current_item_status_upsert(spark: SparkSession, root: str, months_per_merge: int = 3) -> DataFrame:
+    """Current status of every item classified in the year's runs, merged into the table in date order.
+
+    The year's report is classified once and checkpointed; its runs are then
+    merged ``months_per_merge`` calendar months at a time, oldest first.
+    """
     feed = with_run_date(feed_table(spark, root), YEAR_START, YEAR_END)
     report = report_rows(feed, history_table(spark, root), catalog_table(spark, root), lookback_date("run_date"),
                          PREFIXES)
+    report = report.select("run_date", "item_number", "status").checkpoint(eager=True)
     table = fresh_dir(spark, "current_item_status", source_key(root))
-    return upsert_item_status(spark, table, report.select("run_date", "item_number", "status"))
+    all_days = [r["run_date"] for r in working_days(spark, YEAR_START, YEAR_END).collect()]  # the calendar
+    current = None
+    for chunk in _month_chunks(all_days, months_per_merge):
+        current = upsert_item_status(spark, table, report.where(F.col("run_date").isin(chunk)))
+    return current
 
 
 # ---------------------------------------------------------------- mail run
