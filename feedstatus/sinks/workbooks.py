@@ -106,16 +106,26 @@ def _cell(ref: str, value) -> str:
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{_xml_text(str(value))}</t></is></c>'
 
 
-def encode_workbook(rows: pd.DataFrame, headers: list[str], sheet: str) -> bytes:
-    """One-sheet workbook: a header row, then ``rows`` in order (columns as given)."""
+def _sheet_chunks(rows: pd.DataFrame, headers: list[str], batch: int = 5000):
+    """The sheet XML in pieces of ``batch`` rows, so a full sheet is never one string."""
     letters = [_col_letters(i) for i in range(len(headers))]
-    out = io.StringIO()
-    out.write('<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
-              '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>')
-    out.write('<row r="1">' + "".join(_cell(f"{c}1", h) for c, h in zip(letters, headers)) + "</row>")
+    yield ('<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+           '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>')
+    yield '<row r="1">' + "".join(_cell(f"{c}1", h) for c, h in zip(letters, headers)) + "</row>"
+    piece = []
     for n, values in enumerate(rows.itertuples(index=False, name=None), start=2):
-        out.write(f'<row r="{n}">' + "".join(_cell(f"{c}{n}", v) for c, v in zip(letters, values)) + "</row>")
-    out.write("</sheetData></worksheet>")
+        piece.append(f'<row r="{n}">' + "".join(_cell(f"{c}{n}", v) for c, v in zip(letters, values)) + "</row>")
+        if len(piece) >= batch:
+            yield "".join(piece)
+            piece = []
+    yield "".join(piece) + "</sheetData></worksheet>"
+
+
+def encode_workbook(rows: pd.DataFrame, headers: list[str], sheet: str) -> bytes:
+    """One-sheet workbook: a header row, then ``rows`` in order (columns as given).
+
+    The sheet is streamed into its compressed zip entry piece by piece.
+    """
     book = (
         '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
         '<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" '
@@ -129,7 +139,9 @@ def encode_workbook(rows: pd.DataFrame, headers: list[str], sheet: str) -> bytes
         z.writestr("xl/workbook.xml", book)
         z.writestr("xl/_rels/workbook.xml.rels", _BOOK_RELS)
         z.writestr("xl/styles.xml", _STYLES)
-        z.writestr("xl/worksheets/sheet1.xml", out.getvalue())
+        with z.open("xl/worksheets/sheet1.xml", "w", force_zip64=True) as sheet_part:
+            for piece in _sheet_chunks(rows, headers):
+                sheet_part.write(piece.encode("utf-8"))
     return buf.getvalue()
 
 
