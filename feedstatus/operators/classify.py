@@ -198,10 +198,11 @@ def classify_changes(
     catalog: DataFrame,
     prefixes=DEFAULT_ALLOWED_PREFIXES,
     case_sensitive: bool = False,
+    broadcast_limit: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """``(item_number, status)``: the statuses of each distinct allowed feed spelling."""
     items = allowed_items(feed, prefixes, case_sensitive)
-    small = is_small(items.select("match_key").distinct())
+    small = is_small(items.select("match_key").distinct(), broadcast_limit)
     basis = status_basis(history, catalog, items, case_sensitive, small=small)
     labelled = with_basis(items.select("item_number"), basis, prefixes, case_sensitive, broadcast_basis=small)
     return status_rows(labelled).select("item_number", "status")
@@ -216,8 +217,10 @@ def fanout_audit(
 ) -> DataFrame:
     """Per allowed spelling: feed rows f, latest ties t, listings c and f * max(t,1) * max(c,1)."""
     items = allowed_items(feed, prefixes, case_sensitive)
-    basis = status_basis(history, catalog, items, case_sensitive)
+    small = is_small(items.select("match_key").distinct())
+    basis = status_basis(history, catalog, items, case_sensitive, small=small)
     b = basis.select("match_key", "latest_ties", "listings")
+    b = F.broadcast(b) if small else b
     out = items.join(b, "match_key", "left").select(
         "item_number",
         F.col("feed_rows").cast("long").alias("feed_rows"),
@@ -231,11 +234,12 @@ def fanout_audit(
 
 
 def max_process_dates(
-    feed: DataFrame, history: DataFrame, prefixes=DEFAULT_ALLOWED_PREFIXES, case_sensitive: bool = False
+    feed: DataFrame, history: DataFrame, prefixes=DEFAULT_ALLOWED_PREFIXES, case_sensitive: bool = False,
+    broadcast_limit: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Per allowed spelling, the greatest non-null process date of its history (null if none)."""
     items = allowed_items(feed, prefixes, case_sensitive)
-    small = is_small(items.select("match_key").distinct())
+    small = is_small(items.select("match_key").distinct(), broadcast_limit)
     hist = restrict_to_keys(keyed_history(history, case_sensitive), items, "match_key", small)
     latest = (
         hist.where(F.col("process_date").isNotNull() & F.col("match_key").isNotNull())
@@ -246,7 +250,8 @@ def max_process_dates(
 
 
 def latest_actions(
-    feed: DataFrame, history: DataFrame, prefixes=DEFAULT_ALLOWED_PREFIXES, case_sensitive: bool = False
+    feed: DataFrame, history: DataFrame, prefixes=DEFAULT_ALLOWED_PREFIXES, case_sensitive: bool = False,
+    broadcast_limit: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Per allowed spelling, every history row on its latest dated day (ties kept).
 
@@ -255,7 +260,7 @@ def latest_actions(
     gives one row of nulls.  An older delete never shows.
     """
     items = allowed_items(feed, prefixes, case_sensitive).select("item_number", "match_key")
-    small = is_small(items.select("match_key").distinct())
+    small = is_small(items.select("match_key").distinct(), broadcast_limit)
     hist = restrict_to_keys(keyed_history(history, case_sensitive), items, "match_key", small)
     dated = hist.where(F.col("process_date").isNotNull() & F.col("match_key").isNotNull())
     latest = dated.groupBy("match_key").agg(F.max("process_date").alias("process_date"))
@@ -276,11 +281,12 @@ def latest_actions(
 
 
 def catalog_lookup(
-    feed: DataFrame, catalog: DataFrame, prefixes=DEFAULT_ALLOWED_PREFIXES, case_sensitive: bool = False
+    feed: DataFrame, catalog: DataFrame, prefixes=DEFAULT_ALLOWED_PREFIXES, case_sensitive: bool = False,
+    broadcast_limit: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Per allowed spelling, every catalog listing with the same match key (or one null row)."""
     items = allowed_items(feed, prefixes, case_sensitive).select("item_number", "match_key")
-    small = is_small(items.select("match_key").distinct())
+    small = is_small(items.select("match_key").distinct(), broadcast_limit)
     cat = restrict_to_keys(keyed_catalog(catalog, case_sensitive), items, "match_key", small)
     joined = items.join(cat, "match_key", "left")
     return joined.select(

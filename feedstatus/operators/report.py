@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from feedstatus.functions.keys import DEFAULT_ALLOWED_PREFIXES, prefix_of
 from feedstatus.operators.classify import allowed_items, status_basis, status_rows, with_basis
-from feedstatus.operators.joins import is_small
+from feedstatus.operators.joins import BROADCAST_ROW_LIMIT, is_small
 from feedstatus.schemas import DROPPED_COLUMNS, FEED_COLUMNS
 
 # Report columns after the carried position columns, as the table-fed report lists them.
@@ -48,16 +48,18 @@ def report_rows(
     status_date,
     prefixes=DEFAULT_ALLOWED_PREFIXES,
     case_sensitive: bool = False,
+    broadcast_limit: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """All feed columns except the six dropped ones, plus ``prefix``, ``status`` and ``status_date``.
 
     ``status_date`` is a date (or ISO text) stamped on every row, or a Column
     computed per row.  Statuses are computed only for the feed's own allowed
-    keys.
+    keys.  Above ``broadcast_limit`` distinct keys nothing is broadcast and the
+    per-key table is joined to the feed by key instead.
     """
     check_feed_columns(feed)
     items = allowed_items(feed, prefixes, case_sensitive)
-    small = is_small(items.select("match_key").distinct())
+    small = is_small(items.select("match_key").distinct(), broadcast_limit)
     basis = status_basis(history, catalog, items, case_sensitive, small=small)
     rows = feed.drop(*DROPPED_COLUMNS).withColumn("prefix", prefix_of("item_number"))
     rows = rows.withColumn("status_date", as_date(status_date))
@@ -72,9 +74,10 @@ def build_report(
     carry=("file_name", "row_pos", "loaded_at"),
     prefixes=DEFAULT_ALLOWED_PREFIXES,
     case_sensitive: bool = False,
+    broadcast_limit: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """The report: ``carry`` position columns, then the 11 report columns in report order."""
-    rows = report_rows(feed, history, catalog, status_date, prefixes, case_sensitive)
+    rows = report_rows(feed, history, catalog, status_date, prefixes, case_sensitive, broadcast_limit)
     return rows.select(*carry, *REPORT_TAIL)
 
 
