@@ -9,9 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedstatus.plans.runs import source_key
 from feedstatus.schemas import CATALOG_ITEMS, ITEM_ACTIONS
-from feedstatus.session import work_dir
+from feedstatus.session import source_key, work_dir
 from feedstatus.sinks.tables import replace_table
 from feedstatus.sources.jdbc import conform
 from feedstatus.sources.tables import read_table

@@ -11,7 +11,6 @@ partition per run date, instead of looping over days.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -36,7 +35,7 @@ from feedstatus.plans.settings import (
     YEAR_START,
 )
 from feedstatus.schemas import DROPPED_COLUMNS
-from feedstatus.session import fresh_dir, work_dir
+from feedstatus.session import fresh_dir, source_key, work_dir
 from feedstatus.sinks.landing import land_attachments
 from feedstatus.sinks.tables import replace_partitions, replace_table
 from feedstatus.sinks.workbooks import export_store_workbooks
@@ -48,11 +47,6 @@ FEED_CARRY = ("file_name", "row_pos", "loaded_at")
 ROUTED_COLUMNS = ["store_name", "store_pos", "prefix_pos", *FEED_CARRY, *REPORT_TAIL]
 
 
-def source_key(root: str) -> str:
-    """Short stable name for an input folder, so outputs of different inputs never mix."""
-    return hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
-
-
 def _ts(d: dt.date) -> Column:
     return F.lit(dt.datetime.combine(d, dt.time())).cast("timestamp_ntz")
 
@@ -336,7 +330,7 @@ def daily_change_run(spark: SparkSession, root: str, run_date: dt.date = MAIL_RU
     configs = read_table(spark, root, "route_configs")
     files = MP.extracted(spark, root, status).checkpoint(eager=True)
     replace_table(land_attachments(files, f"{out}/landing/files"), f"{out}/landing/manifest")
-    feed = scan_feed_workbooks(files)
+    feed = scan_feed_workbooks(files, rejected_path=f"{out}/rejected_files")
     report = report_rows(feed, history_table(spark, root), catalog_table(spark, root), status, PREFIXES)
     report = report.join(files.select("message_id", "part_pos", "received_at"), ["message_id", "part_pos"])
     routes = enabled_routes(configs, CURRENT_CONFIG_ID)
@@ -349,6 +343,7 @@ def daily_change_run(spark: SparkSession, root: str, run_date: dt.date = MAIL_RU
     numbered = number_within(routed, "store_name", order)
     manifest = export_store_workbooks(numbered, f"{out}/workbooks/{run_date.isoformat()}", status)
     replace_table(manifest, f"{out}/workbook_manifest")
-    outbox = RT.compose_outbox(enabled_stores(configs, CURRENT_CONFIG_ID), routed, status, feed)
+    # Mail goes out whenever an attachment passed, even if none of them held sheet rows.
+    outbox = RT.compose_outbox(enabled_stores(configs, CURRENT_CONFIG_ID), routed, status, files)
     return replace_table(outbox, f"{out}/outbox")
 

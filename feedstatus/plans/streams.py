@@ -9,9 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedstatus.plans.runs import source_key
 from feedstatus.plans.settings import FEED_SUBJECT, PREFIXES, YEAR_START
-from feedstatus.session import work_dir
+from feedstatus.session import source_key, work_dir
 from feedstatus.sources.tables import catalog_table, history_table, read_table, stream_table
 from feedstatus.streaming import intake as S
 

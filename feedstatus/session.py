@@ -61,6 +61,13 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *parts])
 
 
+def source_key(root: str) -> str:
+    """Short stable name for an input folder, so outputs derived from different inputs never mix."""
+    import hashlib
+
+    return hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+
+
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A new, empty folder name under :func:`work_dir` for one run of a job."""
     return work_dir(spark, *parts, uuid.uuid4().hex)
