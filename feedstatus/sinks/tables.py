@@ -6,13 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def clustered(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Rows range-partitioned on the partition columns, then on a hash of the whole row.
+
+    A partitioned write then creates about one file per partition value instead
+    of one per task and value, while a value holding a large share of the rows
+    still spreads over several tasks.  The hash is deterministic, so a
+    recomputed task writes the same rows.
+    """
+    spread = F.xxhash64(*[F.col(c) for c in df.columns])
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *[F.col(c) for c in partition_by], spread)
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as the whole content of the table at ``path`` and return the table.
 
     Everything an earlier write left there is replaced, including partitions the
     new data no longer has.
     """
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    source = clustered(df, partition_by) if partition_by else df
+    writer = source.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -25,7 +39,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
     Rerunning the same partitions replaces them; other partitions are untouched.
     """
     (
-        df.write.mode("overwrite")
+        clustered(df, partition_by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
