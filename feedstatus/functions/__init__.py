@@ -1,7 +1,7 @@
 """Column expressions shared by every job; all are built-in Spark expressions."""
 
 from feedstatus.functions.codecs import base64url_to_binary, sha256_hex
-from feedstatus.functions.dates import lookback_date, next_working_day, weekday, working_days
+from feedstatus.functions.dates import as_date, lookback_date, next_working_day, weekday, working_days
 from feedstatus.functions.keys import (
     DEFAULT_ALLOWED_PREFIXES,
     action_code,
@@ -14,7 +14,7 @@ from feedstatus.functions.keys import (
 from feedstatus.functions.naming import attachment_name, report_subject, search_date, sheet_date
 
 __all__ = [
-    "DEFAULT_ALLOWED_PREFIXES", "action_code", "attachment_name", "base64url_to_binary",
+    "DEFAULT_ALLOWED_PREFIXES", "action_code", "as_date", "attachment_name", "base64url_to_binary",
     "history_match_key", "is_allowed", "is_listed", "lookback_date", "match_key",
     "next_working_day", "prefix_of", "report_subject", "search_date", "sha256_hex",
     "sheet_date", "weekday", "working_days",

@@ -12,6 +12,15 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def as_date(value) -> Column:
+    """A date Column from a date, ISO text or an existing Column."""
+    if isinstance(value, Column):
+        return value
+    if isinstance(value, str):
+        value = dt.date.fromisoformat(value)
+    return F.lit(value).cast("date")
+
+
 def weekday(d) -> Column:
     """0 = Monday to 6 = Sunday."""
     return F.weekday(_col(d))

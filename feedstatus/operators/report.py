@@ -9,11 +9,10 @@ repeat, they never square.
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedstatus.functions.dates import as_date
 from feedstatus.functions.keys import DEFAULT_ALLOWED_PREFIXES, prefix_of
 from feedstatus.operators.classify import allowed_items, status_basis, status_rows, with_basis
 from feedstatus.operators.joins import BROADCAST_ROW_LIMIT, is_small
@@ -33,14 +32,6 @@ def check_feed_columns(feed: DataFrame) -> None:
         raise ValueError(f"feed is missing required column(s): {', '.join(missing)}")
 
 
-def as_date(value) -> Column:
-    if isinstance(value, Column):
-        return value
-    if isinstance(value, str):
-        value = dt.date.fromisoformat(value)
-    return F.lit(value).cast("date")
-
-
 def report_rows(
     feed: DataFrame,
     history: DataFrame,

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedstatus.functions.dates import as_date
 from feedstatus.functions.naming import attachment_name, report_subject
 from feedstatus.operators.joins import BROADCAST_ROW_LIMIT, is_small
 
@@ -59,17 +60,17 @@ def routed_counts(routed: DataFrame) -> DataFrame:
     return routed.groupBy("store_name").agg(F.count(F.lit(1)).alias("row_count"))
 
 
-def compose_outbox(stores: DataFrame, routed: DataFrame, status_date, feed_has_rows: DataFrame) -> DataFrame:
+def compose_outbox(stores: DataFrame, routed: DataFrame, status_date, run_input: DataFrame) -> DataFrame:
     """One outgoing message row per enabled store, also for stores without rows.
 
-    ``feed_has_rows`` is a one-row-or-empty relation: with no feed rows at all
-    there is nothing to announce, so the outbox is empty.  Nothing is sent.
+    ``run_input`` is what the run read (feed rows, or the attachments that
+    passed): when it is empty there is nothing to announce and the outbox is
+    empty.  Only its existence is tested, with an ``EXISTS`` subquery.  Nothing
+    is sent.
     """
-    from feedstatus.operators.report import as_date
-
     d = as_date(status_date)
     counts = routed_counts(routed)
-    out = stores.join(counts, "store_name", "left").where(feed_has_rows.select(F.lit(1)).limit(1).exists())
+    out = stores.join(counts, "store_name", "left").where(run_input.select(F.lit(1)).limit(1).exists())
     n = F.coalesce(F.col("row_count"), F.lit(0)).cast("long")
     return out.select(
         "store_name",
