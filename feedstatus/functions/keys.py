@@ -52,10 +52,18 @@ def action_code(action="action") -> Column:
     return F.upper(F.rtrim(_col(action)))
 
 
-def is_listed(catalog_date="catalog_date") -> Column:
+# The date a database stores when an empty string is written to a date column.
+EMPTY_DATE = "1900-01-01"
+
+
+def is_listed(catalog_date="catalog_date", typed_as_date: bool = False) -> Column:
     """A catalog date counts as set when it is non-null and not blank.
 
-    Any non-blank text counts, including the ``1900-01-01`` sentinel.
+    For text, any non-blank value counts, including ``1900-01-01``.  For a
+    column typed as a date or timestamp (``typed_as_date``), blank was stored as
+    that empty-date value, so it counts as not set.
     """
     c = _col(catalog_date)
+    if typed_as_date:
+        return F.coalesce(F.to_date(c) != F.lit(EMPTY_DATE).cast("date"), F.lit(False))
     return F.coalesce(F.trim(c) != F.lit(""), F.lit(False))

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedstatus.functions.keys import (
     DEFAULT_ALLOWED_PREFIXES,
@@ -45,12 +46,18 @@ def keyed_history(history: DataFrame, case_sensitive: bool = False) -> DataFrame
 
 
 def keyed_catalog(catalog: DataFrame, case_sensitive: bool = False) -> DataFrame:
-    """Catalog rows with their comparable key and whether the catalog date is set."""
+    """Catalog rows with their comparable key and whether the catalog date is set.
+
+    The blank test follows the column's type: text is blank when empty or all
+    spaces, a date column when it holds the empty-date value.
+    """
+    date_type = catalog.schema["catalog_date"].dataType
+    typed = isinstance(date_type, (T.DateType, T.TimestampType, T.TimestampNTZType))
     return catalog.select(
         match_key("item_number", case_sensitive).alias("match_key"),
         F.col("item_number").alias("catalog_item_number"),
         "catalog_date",
-        is_listed("catalog_date").alias("listed"),
+        is_listed("catalog_date", typed).alias("listed"),
     )
 
 

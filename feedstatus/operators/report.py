@@ -16,7 +16,7 @@ from feedstatus.functions.dates import as_date
 from feedstatus.functions.keys import DEFAULT_ALLOWED_PREFIXES, prefix_of
 from feedstatus.operators.classify import allowed_items, status_basis, status_rows, with_basis
 from feedstatus.operators.joins import BROADCAST_ROW_LIMIT, is_small
-from feedstatus.schemas import DROPPED_COLUMNS, FEED_COLUMNS
+from feedstatus.schemas import DROPPED_COLUMNS, FEED_COLUMNS, FEED_FIELDS
 
 # Report columns after the carried position columns, as the table-fed report lists them.
 REPORT_TAIL = [
@@ -25,6 +25,24 @@ REPORT_TAIL = [
 ]
 
 
+def union_feeds(*feeds: DataFrame) -> DataFrame:
+    """Stack vendor feeds by column name, keeping duplicates; a column one feed lacks is null there.
+
+    Every feed column is cast to its declared type first, so an item number that
+    one source typed as a number stays text (and two sources never disagree on a
+    column's type).
+    """
+    declared = dict(FEED_FIELDS)
+
+    def typed(df: DataFrame) -> DataFrame:
+        return df.select(*[F.col(c).cast(declared[c]).alias(c) if c in declared else F.col(c) for c in df.columns])
+
+    out = typed(feeds[0])
+    for other in feeds[1:]:
+        out = out.unionByName(typed(other), allowMissingColumns=True)
+    return out
+
+
 def check_feed_columns(feed: DataFrame) -> None:
     """Fail, naming them, when any of the 14 required feed columns is absent."""
     missing = [c for c in FEED_COLUMNS if c not in feed.columns]

@@ -132,3 +132,26 @@ def test_large_fanout_is_generated_in_chunks(spark):
     counts = {r["k"]: r["c"] for r in repeat_rows(df, "n", chunk=4096).groupBy("k").count()
               .withColumnRenamed("count", "c").collect()}
     assert counts == {"a": 10_001, "b": 1}
+
+
+def test_date_typed_catalog_treats_the_empty_date_as_blank(spark):
+    import datetime as dt
+
+    f = feed(spark, ["AA01001", "AA01002", "AA01003"])
+    cat = spark.createDataFrame(
+        [("AA01001", dt.date(2023, 6, 1)), ("AA01002", dt.date(1900, 1, 1)), ("AA01003", None)],
+        "item_number string, catalog_date date",
+    )
+    got = {r["item_number"]: r["status"] for r in classify_changes(f, history(spark, []), cat, ALLOW).collect()}
+    assert got == {"AA01001": "Change", "AA01002": "Add", "AA01003": "Add"}
+
+
+def test_union_feeds_fills_missing_columns_and_keeps_keys_as_text(spark):
+    from feedstatus.operators.report import union_feeds
+
+    a = feed(spark, ["AA01001", "AA01001"])
+    b = spark.createDataFrame([(1234567, 2.5)], "item_number long, sell_price double")
+    out = union_feeds(a, b)
+    assert dict(out.dtypes)["item_number"] == "string"
+    rows = out.collect()
+    assert len(rows) == 3 and rows[-1]["item_number"] == "1234567" and rows[-1]["uom"] is None
