@@ -11,7 +11,7 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
-def reference_sql(name: str) -> str:
+def plain_sql(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
