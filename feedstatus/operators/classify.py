@@ -32,7 +32,8 @@ from feedstatus.functions.keys import (
     is_listed,
     match_key,
 )
-from feedstatus.operators.joins import BROADCAST_ROW_LIMIT, is_small, repeat_rows, restrict_to_keys
+from feedstatus.operators.joins import BROADCAST_ROW_LIMIT, FANOUT_CHUNK, is_small, repeat_rows, restrict_to_keys
+from feedstatus.session import work_dir
 
 
 def keyed_history(history: DataFrame, case_sensitive: bool = False) -> DataFrame:
@@ -187,16 +188,23 @@ def with_basis(
     return joined.withColumn("statuses", statuses).drop("_mk", "latest_ties", "latest_deletes", "listings", "listed_rows")
 
 
-def status_rows(df: DataFrame) -> DataFrame:
+def large_fanout(basis: DataFrame, chunk: int = FANOUT_CHUNK) -> bool:
+    """True when some key gives more than ``chunk`` statuses (reads at most one such row)."""
+    n = F.greatest(F.col("latest_ties"), F.lit(1)) * F.greatest(F.col("listings"), F.lit(1))
+    return basis.where(n > chunk).limit(1).count() > 0
+
+
+def status_rows(df: DataFrame, may_exceed: bool = True) -> DataFrame:
     """Expand ``statuses`` into a ``status`` column, one row per status occurrence.
 
     A row without statuses (null or empty array) is kept once with a null status.
+    ``may_exceed=False`` (from :func:`large_fanout`) plans the single-pass expansion only.
     """
     exploded = df.select("*", F.explode_outer("statuses").alias("_s")).drop("statuses")
     exploded = exploded.withColumn("status", F.col("_s.status")).withColumn(
         "_n", F.coalesce(F.col("_s.n"), F.lit(1))
     ).drop("_s")
-    return repeat_rows(exploded, "_n").drop("_n")
+    return repeat_rows(exploded, "_n", may_exceed=may_exceed).drop("_n")
 
 
 def classify_changes(
@@ -208,11 +216,12 @@ def classify_changes(
     broadcast_limit: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """``(item_number, status)``: the statuses of each distinct allowed feed spelling."""
+    work_dir(feed.sparkSession)  # a reliable checkpoint folder for the per-key table
     items = allowed_items(feed, prefixes, case_sensitive)
     small = is_small(items.select("match_key").distinct(), broadcast_limit)
-    basis = status_basis(history, catalog, items, case_sensitive, small=small)
+    basis = status_basis(history, catalog, items, case_sensitive, small=small).checkpoint(eager=True)
     labelled = with_basis(items.select("item_number"), basis, prefixes, case_sensitive, broadcast_basis=small)
-    return status_rows(labelled).select("item_number", "status")
+    return status_rows(labelled, large_fanout(basis)).select("item_number", "status")
 
 
 def fanout_audit(

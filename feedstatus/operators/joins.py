@@ -29,18 +29,34 @@ def restrict_to_keys(df: DataFrame, keys: DataFrame | None, key: str, small: boo
     return df.join(F.broadcast(keys.select(key).distinct()), key, "left_semi")
 
 
-def repeat_rows(df: DataFrame, count_col: str, chunk: int = 4096) -> DataFrame:
+# Most copies of one row generated in one step; larger counts are cut into chunks of this size.
+FANOUT_CHUNK = 4096
+
+
+def repeat_rows(df: DataFrame, count_col: str, chunk: int = FANOUT_CHUNK, may_exceed: bool = True) -> DataFrame:
     """Emit each row ``count_col`` times (rows with a count below 1 vanish).
 
-    Copies are generated in two steps of at most ``chunk`` each, so no single
-    array grows with the count even for a very large fan-out.
+    Rows with at most ``chunk`` copies (nearly all) are expanded where they lie.
+    A row with more is first cut into chunks of ``chunk`` copies; the chunks are
+    spread over tasks by a deterministic hash before being expanded, so neither
+    an array nor a task's output grows with one row's count.  When the caller
+    knows no count exceeds ``chunk`` (``may_exceed=False``), only the first,
+    single-pass path is planned.
     """
     n = F.col(count_col)
-    out = df.where(n >= 1).withColumn(
+    if not may_exceed:
+        return df.where(n >= 1).withColumn(
+            "_copy", F.explode(F.array_repeat(F.lit(True), n.cast("int")))
+        ).drop("_copy")
+    few = df.where((n >= 1) & (n <= chunk)).withColumn(
+        "_copy", F.explode(F.array_repeat(F.lit(True), n.cast("int")))
+    ).drop("_copy")
+    many = df.where(n > chunk).withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0), ((n - 1) / chunk).cast("long")))
     )
-    out = out.withColumn(
+    spread = F.xxhash64(*[F.col(c) for c in many.columns])
+    many = many.repartition(spread).withColumn(
         "_copy",
         F.explode(F.array_repeat(F.lit(True), F.least(F.lit(chunk), n - F.col("_chunk") * chunk).cast("int"))),
-    )
-    return out.drop("_chunk", "_copy")
+    ).drop("_chunk", "_copy")
+    return few.unionByName(many)

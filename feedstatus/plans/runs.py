@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from feedstatus.functions.dates import lookback_date, next_working_day, working_days
 from feedstatus.functions.keys import prefix_of
 from feedstatus.operators import routing as RT
-from feedstatus.operators.classify import allowed_items, status_basis, status_rows, with_basis
+from feedstatus.operators.classify import allowed_items, large_fanout, status_basis, status_rows, with_basis
 from feedstatus.operators.joins import is_small
 from feedstatus.operators.ordering import number_within
 from feedstatus.operators.report import REPORT_TAIL, build_report, check_feed_columns, report_rows
@@ -208,13 +208,14 @@ def backfill_runs(spark: SparkSession, root: str, out: str, first: dt.date = YEA
     basis = ensure_status_table(spark, basis_path, allowed_items(feed, PREFIXES), history, catalog)
     small_routes = is_small(routes)
     small_basis = is_small(basis)
+    big_fanout = large_fanout(basis)
     for chunk in todo:
         # The received_at bounds reach the Parquet scan; run_date then picks the chunk's rows exactly.
         lo, hi = status_date_of(min(chunk)), max(chunk)
         rows = feed.where((F.col("received_at") >= _ts(lo)) & (F.col("received_at") < _ts(hi)))
         rows = rows.where(F.col("run_date").isin(chunk)).withColumn("status_date", lookback_date("run_date"))
         rows = rows.drop(*DROPPED_COLUMNS).withColumn("prefix", prefix_of("item_number"))
-        report = status_rows(with_basis(rows, basis, PREFIXES, broadcast_basis=small_basis))
+        report = status_rows(with_basis(rows, basis, PREFIXES, broadcast_basis=small_basis), big_fanout)
         report = report.select("run_date", *FEED_CARRY, *REPORT_TAIL)
         routed = RT.route_report(report, routes, small_routes).select("run_date", *ROUTED_COLUMNS)
         replace_partitions(routed, runs_path, ["run_date"])

@@ -155,3 +155,24 @@ def test_union_feeds_fills_missing_columns_and_keeps_keys_as_text(spark):
     assert dict(out.dtypes)["item_number"] == "string"
     rows = out.collect()
     assert len(rows) == 3 and rows[-1]["item_number"] == "1234567" and rows[-1]["uom"] is None
+
+
+def test_hot_key_with_a_very_large_fanout(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from feedstatus.schemas import ITEM_ACTIONS
+
+    # One key with 6,000 actions tied on its latest date (a third of them deletes) and two listings.
+    ties = spark.range(6000).select(
+        F.lit("AA01").alias("project_code"), F.lit("001").alias("item_no"),
+        F.lit(dt.datetime(2024, 1, 3)).cast("timestamp_ntz").alias("process_date"),
+        F.when(F.col("id") % 3 == 0, "D").otherwise("C").alias("action"),
+    )
+    older = history(spark, [("AA01", "001", 1, "D")])
+    h = spark.createDataFrame(ties.rdd, ITEM_ACTIONS).unionByName(older)
+    c = catalog(spark, [("AA01001", "2023-06-01"), ("AA01001", "")])
+    report = build_report(feed(spark, ["AA01001", "AA01001", "XX01002"]), h, c, "2024-06-14", prefixes=ALLOW)
+    got = Counter(r["status"] for r in report.collect())
+    assert got == {"Delete": 2 * 2000 * 2, "Change": 2 * 4000, "Add": 2 * 4000, None: 1}
