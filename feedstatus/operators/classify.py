@@ -33,7 +33,7 @@ from feedstatus.functions.keys import (
     match_key,
 )
 from feedstatus.operators.joins import BROADCAST_ROW_LIMIT, FANOUT_CHUNK, is_small, repeat_rows, restrict_to_keys
-from feedstatus.session import work_dir
+from feedstatus.session import materialize
 
 
 def keyed_history(history: DataFrame, case_sensitive: bool = False) -> DataFrame:
@@ -216,10 +216,9 @@ def classify_changes(
     broadcast_limit: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """``(item_number, status)``: the statuses of each distinct allowed feed spelling."""
-    work_dir(feed.sparkSession)  # a reliable checkpoint folder for the per-key table
     items = allowed_items(feed, prefixes, case_sensitive)
     small = is_small(items.select("match_key").distinct(), broadcast_limit)
-    basis = status_basis(history, catalog, items, case_sensitive, small=small).checkpoint(eager=True)
+    basis = materialize(status_basis(history, catalog, items, case_sensitive, small=small), "status_by_key")
     labelled = with_basis(items.select("item_number"), basis, prefixes, case_sensitive, broadcast_basis=small)
     return status_rows(labelled, large_fanout(basis)).select("item_number", "status")
 

@@ -9,7 +9,7 @@ spreads over many partitions, and each row is numbered from
 * the number of rows its group has in earlier partitions,
 
 the latter from a small table of per-(group, partition) counts.  The tagged
-rows are checkpointed first, so the positions cannot change if a partition has
+rows are written to the work folder first, so the positions cannot change if a partition has
 to be recomputed after an executor is lost.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedstatus.operators.joins import is_small
-from feedstatus.session import work_dir
+from feedstatus.session import materialize
 
 
 def number_within(
@@ -31,15 +31,14 @@ def number_within(
 ) -> DataFrame:
     """Add ``name``: 1-based, consecutive within ``group_col``, following ``order``."""
     spark = df.sparkSession
-    work_dir(spark)  # makes sure a reliable checkpoint folder is set
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(group_col).asc_nulls_first(), *order]
-    tagged = (
+    tagged = materialize(
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
-        .withColumn("_id", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .withColumn("_id", F.monotonically_increasing_id()),
+        "numbered",
     )
     spans = tagged.groupBy(group_col, "_part").agg(
         F.count(F.lit(1)).alias("_rows"), F.min("_id").alias("_first")

@@ -17,7 +17,7 @@ from feedstatus.functions.keys import DEFAULT_ALLOWED_PREFIXES, prefix_of
 from feedstatus.operators.classify import allowed_items, large_fanout, status_basis, status_rows, with_basis
 from feedstatus.operators.joins import BROADCAST_ROW_LIMIT, is_small
 from feedstatus.schemas import DROPPED_COLUMNS, FEED_COLUMNS, FEED_FIELDS
-from feedstatus.session import work_dir
+from feedstatus.session import materialize
 
 # Report columns after the carried position columns, as the table-fed report lists them.
 REPORT_TAIL = [
@@ -68,11 +68,10 @@ def report_rows(
     per-key table is joined to the feed by key instead.
     """
     check_feed_columns(feed)
-    work_dir(feed.sparkSession)  # a reliable checkpoint folder for the per-key table
     items = allowed_items(feed, prefixes, case_sensitive)
     small = is_small(items.select("match_key").distinct(), broadcast_limit)
-    # Materialized once: read by the fan-out check and by the join, without recomputing history.
-    basis = status_basis(history, catalog, items, case_sensitive, small=small).checkpoint(eager=True)
+    # Written once: read by the fan-out check and by the join, without recomputing history.
+    basis = materialize(status_basis(history, catalog, items, case_sensitive, small=small), "status_by_key")
     rows = feed.drop(*DROPPED_COLUMNS).withColumn("prefix", prefix_of("item_number"))
     rows = rows.withColumn("status_date", as_date(status_date))
     labelled = with_basis(rows, basis, prefixes, case_sensitive, broadcast_basis=small)

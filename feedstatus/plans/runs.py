@@ -35,7 +35,7 @@ from feedstatus.plans.settings import (
     YEAR_START,
 )
 from feedstatus.schemas import DROPPED_COLUMNS
-from feedstatus.session import fresh_dir, source_key, work_dir
+from feedstatus.session import fresh_dir, materialize, source_key, work_dir
 from feedstatus.sinks.landing import land_attachments
 from feedstatus.sinks.tables import replace_partitions, replace_table
 from feedstatus.sinks.workbooks import export_store_workbooks
@@ -173,7 +173,7 @@ def ensure_status_table(spark: SparkSession, path: str, items: DataFrame, histor
     if _table_exists(spark, path):
         needed = keys.join(spark.read.parquet(path).select("match_key"), "match_key", "left_anti")
     if needed.limit(1).count() > 0:
-        needed = needed.checkpoint(eager=True)
+        needed = materialize(needed, "status_keys")
         found = status_basis(history, catalog, needed)
         rows = needed.join(found, "match_key", "left").select(
             "match_key", "latest_date",
@@ -295,19 +295,19 @@ def upsert_item_status(spark: SparkSession, table: str, report: DataFrame) -> Da
         F.least("o_first", "n_first").alias("first_run_date"),
     )
     # The new state is cut from the old files before it overwrites them.
-    return replace_table(result.checkpoint(eager=True), table)
+    return replace_table(materialize(result, "item_status"), table)
 
 
 def current_item_status_upsert(spark: SparkSession, root: str, months_per_merge: int = 3) -> DataFrame:
     """Current status of every item classified in the year's runs, merged into the table in date order.
 
-    The year's report is classified once and checkpointed; its runs are then
+    The year's report is classified once and written to the work folder; its runs are then
     merged ``months_per_merge`` calendar months at a time, oldest first.
     """
     feed = with_run_date(feed_table(spark, root), YEAR_START, YEAR_END)
     report = report_rows(feed, history_table(spark, root), catalog_table(spark, root), lookback_date("run_date"),
                          PREFIXES)
-    report = report.select("run_date", "item_number", "status").checkpoint(eager=True)
+    report = materialize(report.select("run_date", "item_number", "status"), "year_statuses")
     table = fresh_dir(spark, "current_item_status", source_key(root))
     all_days = [r["run_date"] for r in working_days(spark, YEAR_START, YEAR_END).collect()]  # the calendar
     current = None
@@ -329,7 +329,7 @@ def daily_change_run(spark: SparkSession, root: str, run_date: dt.date = MAIL_RU
     status = status_date_of(run_date)
     out = work_dir(spark, "daily_change_run", source_key(root))
     configs = read_table(spark, root, "route_configs")
-    files = MP.extracted(spark, root, status).checkpoint(eager=True)
+    files = materialize(MP.extracted(spark, root, status), "mail_files")
     replace_table(land_attachments(files, f"{out}/landing/files"), f"{out}/landing/manifest")
     feed = scan_feed_workbooks(files, rejected_path=f"{out}/rejected_files")
     report = report_rows(feed, history_table(spark, root), catalog_table(spark, root), status, PREFIXES)

@@ -102,3 +102,15 @@ def ship_code(spark: SparkSession) -> None:
                 z.write(path, os.path.join("feedstatus", str(path.relative_to(package))))
         sc.addPyFile(archive)
     _SHIPPED.add(id(sc))
+
+
+def materialize(df, *parts: str):
+    """Write ``df`` once as a Parquet table in a new folder under the work folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes ``df`` a single time
+    (a checkpoint of an unpersisted DataFrame computes it twice), and the files
+    live in the shared folder, so a lost executor costs nothing to rebuild.
+    """
+    path = fresh_dir(df.sparkSession, "materialized", *parts)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

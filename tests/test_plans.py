@@ -27,6 +27,12 @@ def test_core_plans_stay_in_the_jvm(spark):
 
 
 def test_history_is_filtered_at_the_scan(spark):
-    plan = plan_of(reports.change_report(spark, data("sf0.001")))
+    from feedstatus.operators.classify import allowed_items, status_basis
+    from feedstatus.sources.tables import catalog_table, feed_table, history_table
+
+    root = data("sf0.001")
+    items = allowed_items(feed_table(spark, root))
+    plan = plan_of(status_basis(history_table(spark, root), catalog_table(spark, root), items))
     assert "PushedFilters: [IsNotNull(process_date)" in plan
-    assert "LeftSemi" in plan  # the feed's keys are broadcast into the history scan
+    assert "BroadcastHashJoin LeftSemi" in plan  # the feed's keys filter the history as it is read
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
