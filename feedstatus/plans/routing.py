@@ -11,7 +11,7 @@ from feedstatus.operators import routing as RT
 from feedstatus.operators.ordering import number_within
 from feedstatus.plans.reports import change_report
 from feedstatus.plans.settings import CURRENT_CONFIG_ID, PREVIOUS_CONFIG_ID, TABLE_STATUS_DATE, YEAR_END, YEAR_START
-from feedstatus.session import work_dir
+from feedstatus.session import source_key, work_dir
 from feedstatus.sinks.tables import replace_table
 from feedstatus.sources.routes import enabled_routes, enabled_stores, parse_routes, parse_stores
 from feedstatus.sources.tables import feed_table, read_table
@@ -89,7 +89,7 @@ def store_outbox(spark: SparkSession, root: str) -> DataFrame:
     routed = route_report(spark, root)
     feed = feed_table(spark, root)
     outbox = RT.compose_outbox(enabled_stores(configs, CURRENT_CONFIG_ID), routed, TABLE_STATUS_DATE, feed)
-    path = work_dir(spark, "store_outbox", "outbox")
+    path = work_dir(spark, "store_outbox", source_key(root), "outbox")
     return replace_table(outbox, path)
 
 
