@@ -176,3 +176,34 @@ def test_hot_key_with_a_very_large_fanout(spark):
     report = build_report(feed(spark, ["AA01001", "AA01001", "XX01002"]), h, c, "2024-06-14", prefixes=ALLOW)
     got = Counter(r["status"] for r in report.collect())
     assert got == {"Delete": 2 * 2000 * 2, "Change": 2 * 4000, "Add": 2 * 4000, None: 1}
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(hist=hist_st, cat=cat_st, action=st.sampled_from(["D", "A", None]))
+def test_an_older_action_changes_nothing(spark, hist, cat, action):
+    import datetime as dt
+
+    from feedstatus.schemas import ITEM_ACTIONS
+
+    keys = ["AA01001", "AA01002", "aa01002"]
+    h = history(spark, hist)
+    before = build_report(feed(spark, keys), h, catalog(spark, cat), "2024-06-14", prefixes=ALLOW)
+    # The strategy's dates are all in January 2024, so a 2023 action is older than the key's latest one.
+    has_dated = any(d is not None and ((pc or "") + no).rstrip(" ").upper() == "AA01001" for pc, no, d, _ in hist)
+    if has_dated:
+        h = h.unionByName(spark.createDataFrame([("AA01", "001", dt.datetime(2023, 12, 1), action)], ITEM_ACTIONS))
+    after = build_report(feed(spark, keys), h, catalog(spark, cat), "2024-06-14", prefixes=ALLOW)
+    assert Counter(r["status"] for r in before.collect()) == Counter(r["status"] for r in after.collect())
+
+
+def test_order_and_partitioning_do_not_matter(spark):
+    from tests.compare import spark_rows
+    from tests.conftest import data
+    from feedstatus.sources.tables import catalog_table, feed_table, history_table
+
+    root = data("odd")
+    f, h, c = feed_table(spark, root), history_table(spark, root), catalog_table(spark, root)
+    base = build_report(f, h, c, "2024-06-14")
+    shuffled = build_report(f.repartition(7).orderBy("row_pos"), h.repartition(11, "action"),
+                            c.repartition(3).orderBy("catalog_date"), "2024-06-14")
+    assert spark_rows(base) == spark_rows(shuffled)
