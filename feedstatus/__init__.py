@@ -11,8 +11,17 @@ batch jobs (``feedstatus.plans``) and incremental jobs
 (``feedstatus.streaming``) alike.
 """
 
-from feedstatus.operators.classify import classify_changes, status_basis
-from feedstatus.operators.report import build_report
-from feedstatus.operators.routing import route_report
+from feedstatus.operators.classify import classify_changes, latest_actions, status_basis
+from feedstatus.operators.ordering import number_within
+from feedstatus.operators.report import build_report, union_feeds
+from feedstatus.operators.routing import compose_outbox, prefix_coverage, route_report
+from feedstatus.sinks.workbooks import export_store_workbooks
+from feedstatus.sources.mail import extract_attachments, filter_messages
+from feedstatus.sources.routes import parse_routes, parse_stores
+from feedstatus.sources.workbooks import scan_feed_workbooks, validate_feed_workbooks
 
-__all__ = ["classify_changes", "status_basis", "build_report", "route_report"]
+__all__ = [
+    "build_report", "classify_changes", "compose_outbox", "export_store_workbooks", "extract_attachments",
+    "filter_messages", "latest_actions", "number_within", "parse_routes", "parse_stores", "prefix_coverage",
+    "route_report", "scan_feed_workbooks", "status_basis", "union_feeds", "validate_feed_workbooks",
+]
