@@ -77,3 +77,23 @@ def test_run_windows_tile_the_calendar(spark):
         by_tag = feed.where(feed.run_date == run_date).count()
         by_window = runs.window_rows(spark.read.parquet(os.path.join(data("odd"), "vendor_lines.parquet")), run_date).count()
         assert by_tag == by_window
+
+
+def test_table_run_workbooks_hold_each_store_in_report_order(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from feedstatus.operators.ordering import number_within
+    from feedstatus.sinks.files import get_bytes
+    from feedstatus.sources.workbooks import Workbook
+
+    result = runs.run_table_feed(spark, data("sf0.1"), runs.TABLE_RUN_DATE, os.path.join(scratch_dir, "run"))
+    routed = number_within(result.routed, "store_name", runs.report_order())
+    manifest = result.workbooks.collect()
+    assert manifest and {m["store_name"] for m in manifest} == {r["store_name"] for r in routed.select("store_name").collect()}
+    for m in manifest:
+        want = [(r["item_number"], r["status"]) for r in
+                routed.where(F.col("store_name") == m["store_name"]).orderBy("row_num").collect()]
+        got = [(v.get(4), v.get(3)) for n, v in Workbook(get_bytes(m["path"])).rows("Item_Add_Update") if n > 1]
+        assert m["row_count"] == len(want) and got == want
+    outbox = {r["store_name"]: r["row_count"] for r in result.outbox.collect()}
+    assert all(outbox[m["store_name"]] == m["row_count"] for m in manifest)
