@@ -25,23 +25,29 @@ class OpenSequences:
     """Up to ``most`` sequences with free room, the fullest first; items are placed best-fit."""
 
     def __init__(self, window: int, most: int, number: int):
-        self.window, self.most, self.next, self.room = window, most, number, []
+        self.window, self.most, self.next, self.room, self.closed = window, most, number, [], []
 
     def place(self, length: int) -> tuple[int, int]:
-        """The sequence and offset for an item of 1 to ``window`` tokens."""
+        """The sequence and offset for an item of 1 to ``window`` tokens; ``closed`` lists sequences that got their last."""
         at = bisect_left(self.room, (length, -1))
         if at < len(self.room):
             free, sequence = self.room.pop(at)
         else:
             if len(self.room) == self.most:
-                self.room.pop(0)
+                self.closed.append(self.room.pop(0)[1])
             free, sequence = self.window, self.next
             self.next += 1
         if free > length:
             insort(self.room, (free - length, sequence))
+        else:
+            self.closed.append(sequence)
         return sequence, self.window - free
 
 
+def frame(rows: list[tuple]) -> pd.DataFrame:
+    return pd.DataFrame(rows, columns=[c.split()[0] for c in PIECES.split(", ")]).astype({"doc_id": "Int64"})
+
+
 def pack_documents(
     docs: DataFrame, tokenizer: str | None = None, window: int = 2048, end_id: int = 1, open_sequences: int = 256) -> DataFrame:
     """One row per piece: ``doc_id, start, length, doc_tokens, sequence_id, offset, token_ids``.
@@ -58,6 +64,7 @@ def pack_documents(
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode, end = encoder(content.value), np.uint32(end_id).tobytes()
         packer = OpenSequences(window, open_sequences, TaskContext.get().partitionId() << 33)
+        held: dict[int, list[tuple]] = {}
         for batch in batches:
             rows = []
             for doc, text in zip(batch["doc_id"], batch["text"]):
@@ -66,14 +73,16 @@ def pack_documents(
                 for start in range(0, total, window):
                     length = min(window, total - start)
                     sequence, offset = packer.place(length)
-                    rows.append((doc, start, length, total, sequence, offset, False, ids[4 * start:4 * (start + length)]))
-            frame = pd.DataFrame(rows, columns=[c.split()[0] for c in PIECES.split(", ")])
-            yield frame.astype({"doc_id": "Int64"})
-        left = pd.DataFrame({"sequence": [s for _, s in packer.room], "length": [window - free for free, _ in packer.room]})
-        yield left.assign(open=True).reindex(columns=frame.columns if len(left) else [c.split()[0] for c in PIECES.split(", ")])
+                    piece = (doc, start, length, total, sequence, offset, False, ids[4 * start:4 * (start + length)])
+                    held.setdefault(sequence, []).append(piece)
+                    for done in packer.closed:
+                        rows += held.pop(done)
+                    packer.closed.clear()
+            yield frame(rows)
+        yield frame([(*piece[:6], True, piece[7]) for pieces in held.values() for piece in pieces])
 
     pieces = store(docs.select("doc_id", "text").mapInPandas(pack, PIECES), "pieces")
-    unfinished = pieces.filter("open").select("sequence", "length")
+    unfinished = pieces.filter("open").groupBy("sequence").agg(F.sum("length").alias("length"))
     tasks = max(1, unfinished.count() // 20_000)
 
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
@@ -86,6 +95,7 @@ def pack_documents(
 
     merged = unfinished.withColumn("task", F.pmod(F.xxhash64("sequence"), F.lit(tasks))).groupBy("task").applyInPandas(
         merge, "sequence long, into long, shift long")
-    return pieces.filter("NOT open").join(merged, "sequence", "left").select(
-        "doc_id", "start", "length", "doc_tokens", F.coalesce("into", "sequence").alias("sequence_id"),
-        (F.col("offset") + F.coalesce("shift", F.lit(0))).alias("offset"), "token_ids")
+    moved = pieces.filter("open").join(merged, "sequence").withColumn("sequence", F.col("into")).withColumn(
+        "offset", F.col("offset") + F.col("shift"))
+    return pieces.filter("NOT open").unionByName(moved.select(*pieces.columns)).select(
+        "doc_id", "start", "length", "doc_tokens", F.col("sequence").alias("sequence_id"), "offset", "token_ids")
