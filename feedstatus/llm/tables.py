@@ -16,7 +16,7 @@ class Stored:
     def __init__(self, df: DataFrame, name: str):
         self.spark: SparkSession = df.sparkSession
         self.path = fresh_dir(self.spark, "corpus", name)
-        df.write.parquet(self.path)
+        df.write.option("compression", "zstd").parquet(self.path)
         self.df = self.spark.read.schema(df.schema).parquet(self.path)
 
     def drop(self) -> None:
