@@ -3,16 +3,17 @@
 Counts are discounted by Good-Turing; what the discounts free is given to unseen successors in proportion to the
 unigram probabilities, with a weight per context that makes its probabilities add up to one.
 
-The corpus is kept as a table of chunks (some thousand documents each, as numbers into the chunk's own word list).  A
+The corpus is kept as a table of chunks (some million words each, as numbers into the chunk's own word list).  A
 chunk asks once for each distinct word and bigram it holds.  Questions are dealt to tasks by hash, counted there over all
 chunks, and the counts go back to the chunks that asked.  So a bigram that every text holds costs one row entry per
 chunk, no count table has to fit into one place, and all tables are kept in the shared work folder.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,12 +23,27 @@ from feedstatus.session import ship_code
 
 END = np.uint64(1)
 DISCOUNTED = 5
+CHUNK_BYTES = 8_000_000
 CHUNK = "chunk long, docs array<long>, held binary, sizes binary, words binary, tokens binary, trained long"
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+def packed(values: np.ndarray) -> bytes:
+    """An array compressed with the first bytes of all numbers together, then the second ones, and so on."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T
+    return zstandard.compress(planes.tobytes(), 1)
+
+
 def numbers(data: bytes, kind: str) -> np.ndarray:
-    return np.frombuffer(data, kind)
+    size = np.dtype(kind).itemsize
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(size, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def joined(parts: Iterable[bytes], kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of several packed arrays, and where to cut them apart again."""
+    arrays = [numbers(p, kind) for p in parts]
+    return np.concatenate(arrays), np.cumsum([len(a) for a in arrays])[:-1]
 
 
 def bucket_edges(words: np.ndarray, buckets: int) -> np.ndarray:
@@ -35,19 +51,23 @@ def bucket_edges(words: np.ndarray, buckets: int) -> np.ndarray:
     return np.searchsorted((words >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), np.arange(buckets + 1))
 
 
+def in_pieces(batch: pd.DataFrame) -> list[pd.DataFrame]:
+    """The rows in consecutive pieces of about ``CHUNK_BYTES`` of text."""
+    piece = batch["text"].map(len, na_action="ignore").fillna(0).cumsum() // CHUNK_BYTES
+    return [rows for _, rows in batch.groupby(piece)]
+
+
 def read_chunks(docs: DataFrame, held_out: Column) -> DataFrame:
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if not len(batch):
-                continue
+        for batch in (part for whole in batches for part in in_pieces(whole)):
             hashes = [np.append(word_hashes(t), END) for t in batch["text"]]
             sizes = np.array([len(h) for h in hashes], "<i4")
             words, tokens = np.unique(np.concatenate(hashes), return_inverse=True)
             held = batch["held"].to_numpy(bool)
             yield pd.DataFrame({
                 "chunk": [batch["row"].iloc[0]], "docs": [[None if pd.isna(d) else int(d) for d in batch["doc_id"]]],
-                "held": [held.tobytes()], "sizes": [sizes.tobytes()], "words": [words.tobytes()],
-                "tokens": [tokens.astype("<u4").tobytes()], "trained": [int(sizes[~held].sum())]})
+                "held": [packed(held)], "sizes": [packed(sizes)], "words": [packed(words)],
+                "tokens": [packed(tokens.astype("<u4"))], "trained": [int(sizes[~held].sum())]})
 
     return docs.select(
         "doc_id", F.col("text").cast("binary").alias("text"), F.coalesce(held_out, F.lit(False)).alias("held"),
@@ -92,21 +112,21 @@ def ask_words(row, buckets: int) -> dict:
     seen = np.bincount(chunk.tokens[chunk.train], minlength=len(chunk.words)).astype("<u4")
     edges = bucket_edges(chunk.words, buckets)
     spans = list(zip(edges, edges[1:]))
-    return {"words": [chunk.words[i:j].tobytes() for i, j in spans], "seen": [seen[i:j].tobytes() for i, j in spans]}
+    return {"words": [packed(chunk.words[i:j]) for i, j in spans], "seen": [packed(seen[i:j]) for i, j in spans]}
 
 
 def count_words(rows: pd.DataFrame) -> pd.DataFrame:
-    words, which = np.unique(numbers(b"".join(rows["words"]), "<u8"), return_inverse=True)
-    total = np.bincount(which, numbers(b"".join(rows["seen"]), "<u4"), len(words)).astype("<u8")
-    cuts = np.cumsum([len(w) // 8 for w in rows["words"]])[:-1]
+    asked, cuts = joined(rows["words"], "<u8")
+    words, which = np.unique(asked, return_inverse=True)
+    total = np.bincount(which, joined(rows["seen"], "<u4")[0], len(words)).astype("<u8")
     return pd.DataFrame({
-        "counts": [part.tobytes() for part in np.split(total[which], cuts)],
+        "counts": [packed(part) for part in np.split(total[which], cuts)],
         "known": [int((total > 0).sum())] + [0] * (len(rows) - 1)})
 
 
 def ask_bigrams(row, buckets: int) -> dict:
     chunk = Chunk(row)
-    counts = numbers(b"".join(a["counts"] for a in row.unigrams), "<u8")
+    counts = joined((a["counts"] for a in row.unigrams), "<u8")[0]
     context, successor, which = chunk.bigrams()
     seen = np.bincount(which[chunk.train], minlength=len(context)).astype("<u4")
     edges = np.searchsorted(context, bucket_edges(chunk.words, buckets))
@@ -115,38 +135,34 @@ def ask_bigrams(row, buckets: int) -> dict:
     for i, j in zip(edges, edges[1:]):
         a, b = np.searchsorted(first, [i, j])
         hashes = chunk.words[successor[i:j]]  # 40 bits tell the successors of one context apart
-        out["contexts"].append(chunk.words[used[a:b]].tobytes())
-        out["runs"].append(np.diff(np.r_[first[a:b], j]).astype("<u4").tobytes())
-        out["high"].append((hashes >> np.uint64(32)).astype("<u4").tobytes())
-        out["low"].append((hashes >> np.uint64(24)).astype("u1").tobytes())
-        out["mass"].append(counts[successor[i:j]].astype("<u8").tobytes())
-        out["seen"].append(seen[i:j].tobytes())
+        out["contexts"].append(packed(chunk.words[used[a:b]]))
+        out["runs"].append(packed(np.diff(np.r_[first[a:b], j]).astype("<u4")))
+        out["high"].append(packed((hashes >> np.uint64(32)).astype("<u4")))
+        out["low"].append(packed((hashes >> np.uint64(24)).astype("u1")))
+        out["mass"].append(packed(counts[successor[i:j]]))
+        out["seen"].append(packed(seen[i:j]))
     return out
 
 
 def count_bigrams(rows: pd.DataFrame) -> pd.DataFrame:
     """Training counts of the asked bigrams; per context its successors by count, and their unigram mass."""
-
-    def get(name: str, kind: str) -> np.ndarray:
-        return numbers(b"".join(rows[name]), kind)
-
-    contexts, of = np.unique(get("contexts", "<u8"), return_inverse=True)
-    context = np.repeat(of, get("runs", "<u4"))
-    successor = get("high", "<u4").astype(np.uint64) << np.uint64(8) | get("low", "u1")
+    asked, context_cuts = joined(rows["contexts"], "<u8")
+    contexts, of = np.unique(asked, return_inverse=True)
+    context = np.repeat(of, joined(rows["runs"], "<u4")[0])
+    high, cuts = joined(rows["high"], "<u4")
+    successor = high.astype(np.uint64) << np.uint64(8) | joined(rows["low"], "u1")[0]
     key = (contexts[context] * MIX ^ successor) * MIX
     _, first, which = np.unique(key, return_index=True, return_inverse=True)
-    total = np.bincount(which, get("seen", "<u4"), len(first)).astype("<u8")
-    seen, owner, mass = total > 0, context[first], get("mass", "<u8")[first]
+    total = np.bincount(which, joined(rows["seen"], "<u4")[0], len(first)).astype("<u8")
+    seen, owner, mass = total > 0, context[first], joined(rows["mass"], "<u8")[0][first]
     size = len(contexts)
     facts = np.column_stack([
         *[np.bincount(owner[total == r], minlength=size) for r in range(1, DISCOUNTED + 1)],
         np.bincount(owner[total > DISCOUNTED], total[total > DISCOUNTED], size),
         np.bincount(owner[seen], minlength=size), np.bincount(owner[seen], mass[seen], size)]).astype("<u8")
-    cuts = np.cumsum([len(x) // 4 for x in rows["high"]])[:-1]
-    context_cuts = np.cumsum([len(x) // 8 for x in rows["contexts"]])[:-1]
     return pd.DataFrame({
-        "counts": [p.astype("<u4").tobytes() for p in np.split(total[which], cuts)],
-        "facts": [p.tobytes() for p in np.split(facts[of], context_cuts)],
+        "counts": [packed(p.astype("<u4")) for p in np.split(total[which], cuts)],
+        "facts": [packed(p.ravel()) for p in np.split(facts[of], context_cuts)],
         **{f"n{r}": [int((total == r).sum())] + [0] * (len(rows) - 1) for r in range(1, DISCOUNTED + 2)}})
 
 
@@ -165,12 +181,12 @@ def good_turing(n: list[int]) -> np.ndarray:
 
 def score_chunk(row, total: int, known: int, discount: np.ndarray) -> pd.DataFrame:
     chunk = Chunk(row)
-    count = numbers(b"".join(a["counts"] for a in row.unigrams), "<u8").astype(float)
+    count = joined((a["counts"] for a in row.unigrams), "<u8")[0].astype(float)
     unigram = (count + 1) / (total + known + 1)
     context, successor, which = chunk.bigrams()
-    pair = numbers(b"".join(a["counts"] for a in row.bigrams), "<u4").astype(np.int64)
+    pair = joined((a["counts"] for a in row.bigrams), "<u4")[0].astype(np.int64)
     used, of = np.unique(context, return_inverse=True)
-    facts = numbers(b"".join(a["facts"] for a in row.bigrams), "<u8").reshape(len(used), -1).astype(float)
+    facts = joined((a["facts"] for a in row.bigrams), "<u8")[0].reshape(len(used), -1).astype(float)
 
     by_count, above, kinds, mass = facts[:, :DISCOUNTED], facts[:, DISCOUNTED], facts[:, -2], facts[:, -1]
     times = np.arange(1, DISCOUNTED + 1)
