@@ -12,8 +12,8 @@ BROADCAST_ROW_LIMIT = 500_000
 
 
 def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows; every task counts its own rows."""
+    return df.count() <= max_rows
 
 
 def restrict_to_keys(df: DataFrame, keys: DataFrame | None, key: str, small: bool) -> DataFrame:

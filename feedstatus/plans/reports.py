@@ -76,8 +76,13 @@ def report_fanout_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unclassified_feed_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Report rows left without a status, with the reason."""
-    return unclassified_rows(change_report(spark, root), FEED_CARRY)
+    """Report rows left without a status, with the reason.
+
+    Allowed items always have a status, so neither history nor catalog is read.
+    """
+    feed = feed_table(spark, root).withColumn("prefix", prefix_of("item_number"))
+    left = feed.where(~F.coalesce(is_allowed("item_number", PREFIXES), F.lit(False)))
+    return unclassified_rows(left.withColumn("status", F.lit(None).cast("string")), FEED_CARRY)
 
 
 def status_counts_by_prefix_day(spark: SparkSession, root: str) -> DataFrame:

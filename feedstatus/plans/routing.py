@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedstatus.functions.dates import lookback_date, weekday
+from feedstatus.functions.keys import prefix_of
 from feedstatus.functions.naming import attachment_name, report_subject, search_date, sheet_date
 from feedstatus.operators import routing as RT
 from feedstatus.operators.ordering import number_within
@@ -46,9 +47,12 @@ def route_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def prefix_coverage(spark: SparkSession, root: str) -> DataFrame:
-    """For each enabled store's configured prefix, whether the report holds any row with it."""
+    """For each enabled store's configured prefix, whether the report holds any row with it.
+
+    Every feed row is in the report at least once, so the feed alone answers this.
+    """
     routes = enabled_routes(_configs(spark, root), CURRENT_CONFIG_ID)
-    return RT.prefix_coverage(routes, change_report(spark, root))
+    return RT.prefix_coverage(routes, feed_table(spark, root).select(prefix_of("item_number").alias("prefix")))
 
 
 def unrouted_report_rows(spark: SparkSession, root: str) -> DataFrame:

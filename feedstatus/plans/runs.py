@@ -225,12 +225,14 @@ def backfill_runs(spark: SparkSession, root: str, out: str, first: dt.date = YEA
 
 
 def _table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a complete Parquet table can be read at ``path``."""
+    """True when there is a table at ``path``; a damaged one raises instead of counting as absent."""
     try:
         spark.read.parquet(path).schema
         return True
-    except AnalysisException:
-        return False
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
 
 
 ROUTED_RUN_SCHEMA = (

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedstatus.plans.settings import FEED_SUBJECT, PREFIXES, YEAR_START
 from feedstatus.session import source_key, work_dir
-from feedstatus.sources.tables import catalog_table, history_table, read_table, stream_table
+from feedstatus.sources.tables import catalog_table, check_stored_columns, history_table, read_table, stream_table, table_path
+from feedstatus.schemas import FEED_COLUMNS
 from feedstatus.streaming import intake as S
 
 TABLE_ROW_SCHEMA = (
@@ -33,33 +34,35 @@ def _names(schema: str) -> list[str]:
     return [c.strip().split(" ")[0] for c in schema.split(",")]
 
 
-def incremental_table_intake(spark: SparkSession, root: str, files_per_batch: int = 1) -> DataFrame:
+def incremental_table_intake(spark: SparkSession, root: str, bytes_per_batch: int = 4_000_000_000) -> DataFrame:
     """Feed rows classified as they land in the feed table, late rows included."""
     work = work_dir(spark, "incremental_table_intake", source_key(root))
-    stream = stream_table(spark, root, "vendor_lines", files_per_batch)
+    check_stored_columns(spark, table_path(root, "vendor_lines"), FEED_COLUMNS)
+    stream = stream_table(spark, root, "vendor_lines", max_bytes_per_trigger=bytes_per_batch)
     S.table_intake(stream, history_table(spark, root), catalog_table(spark, root), work, PREFIXES)
     return S.read_batches(spark, f"{work}/rows", TABLE_ROW_SCHEMA, _names(TABLE_ROW_SCHEMA))
 
 
-def streaming_status_counts(spark: SparkSession, root: str, files_per_batch: int = 1) -> DataFrame:
+def streaming_status_counts(spark: SparkSession, root: str, bytes_per_batch: int = 4_000_000_000) -> DataFrame:
     """Running report-row counts per prefix and status over the feed stream."""
     work = work_dir(spark, "streaming_status_counts", source_key(root))
-    stream = stream_table(spark, root, "vendor_lines", files_per_batch)
+    check_stored_columns(spark, table_path(root, "vendor_lines"), FEED_COLUMNS)
+    stream = stream_table(spark, root, "vendor_lines", max_bytes_per_trigger=bytes_per_batch)
     return S.running_status_counts(stream, history_table(spark, root), catalog_table(spark, root), work, PREFIXES)
 
 
-def incremental_mail_intake(spark: SparkSession, root: str, files_per_batch: int = 1) -> DataFrame:
+def incremental_mail_intake(spark: SparkSession, root: str, bytes_per_batch: int = 4_000_000_000) -> DataFrame:
     """Sheet rows of feed attachments classified as their messages arrive."""
     work = work_dir(spark, "incremental_mail_intake", source_key(root))
-    stream = stream_table(spark, root, "mail_messages", files_per_batch)
+    stream = stream_table(spark, root, "mail_messages", max_bytes_per_trigger=bytes_per_batch)
     S.mail_intake(stream, read_table(spark, root, "mail_attachments"), history_table(spark, root),
                   catalog_table(spark, root), work, YEAR_START, FEED_SUBJECT, PREFIXES)
     return S.read_batches(spark, f"{work}/rows", MAIL_ROW_SCHEMA, _names(MAIL_ROW_SCHEMA))
 
 
-def streaming_attachment_landing(spark: SparkSession, root: str, files_per_batch: int = 1) -> DataFrame:
+def streaming_attachment_landing(spark: SparkSession, root: str, bytes_per_batch: int = 4_000_000_000) -> DataFrame:
     """Feed attachments landed as their messages arrive; returns the manifest so far."""
     work = work_dir(spark, "streaming_attachment_landing", source_key(root))
-    stream = stream_table(spark, root, "mail_messages", files_per_batch)
+    stream = stream_table(spark, root, "mail_messages", max_bytes_per_trigger=bytes_per_batch)
     S.attachment_intake(stream, read_table(spark, root, "mail_attachments"), work, YEAR_START, FEED_SUBJECT)
     return S.read_batches(spark, f"{work}/manifest", MANIFEST_SCHEMA, _names(MANIFEST_SCHEMA))

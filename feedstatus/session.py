@@ -35,7 +35,7 @@ def build_session(master: str | None = None, app_name: str = "feedstatus", **con
     return builder.getOrCreate()
 
 
-_LOCAL_WORK_DIRS: dict[int, str] = {}
+_LOCAL_WORK_DIRS: dict[str, str] = {}
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
@@ -49,7 +49,7 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         sc = spark.sparkContext
-        key = id(sc)
+        key = sc.applicationId
         if key not in _LOCAL_WORK_DIRS:
             if not sc.master.startswith("local"):
                 raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
@@ -73,7 +73,7 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
     return work_dir(spark, *parts, uuid.uuid4().hex)
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def ship_code(spark: SparkSession) -> None:
@@ -85,7 +85,7 @@ def ship_code(spark: SparkSession) -> None:
     executors or passed with ``--py-files``.
     """
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
     target = work_dir(spark, "code")
     if target.startswith("file:"):
@@ -101,7 +101,7 @@ def ship_code(spark: SparkSession) -> None:
             for path in package.rglob("*.py"):
                 z.write(path, os.path.join("feedstatus", str(path.relative_to(package))))
         sc.addPyFile(archive)
-    _SHIPPED.add(id(sc))
+    _SHIPPED.add(sc.applicationId)
 
 
 def materialize(df, *parts: str):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def clustered(df: DataFrame, partition_by: list[str]) -> DataFrame:
-    """Rows range-partitioned on the partition columns, then on a hash of the whole row.
+    """Rows dealt to tasks by the partition columns and a few values of a hash of the whole row.
 
     A partitioned write then creates about one file per partition value instead
     of one per task and value, while a value holding a large share of the rows
@@ -16,7 +16,7 @@ def clustered(df: DataFrame, partition_by: list[str]) -> DataFrame:
     """
     spread = F.xxhash64(*[F.col(c) for c in df.columns])
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *[F.col(c) for c in partition_by], spread)
+    return df.repartition(n, *[F.col(c) for c in partition_by], F.pmod(spread, F.lit(max(1, n // 8))))
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -44,9 +44,3 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
         .partitionBy(*partition_by)
         .parquet(path)
     )
-
-
-def read_back(df_like: DataFrame, path: str) -> DataFrame:
-    """Read a table written by this module with the column order and types of ``df_like``."""
-    table = df_like.sparkSession.read.parquet(path)
-    return table.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in df_like.schema.fields])

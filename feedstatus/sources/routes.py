@@ -15,7 +15,11 @@ from feedstatus.schemas import ROUTE_DOCUMENT
 
 
 def _stores(configs: DataFrame) -> DataFrame:
-    doc = configs.select("config_id", "config_name", F.from_json("body", ROUTE_DOCUMENT).alias("doc"))
+    """One row per (config, store); a body that is no JSON document with a list of stores fails, naming its config."""
+    parsed = F.from_json("body", ROUTE_DOCUMENT)
+    malformed = F.raise_error(F.concat(F.lit("route configuration is malformed: "), F.col("config_id").cast("string")))
+    doc = configs.select(
+        "config_id", "config_name", F.when(parsed.getField("stores").isNotNull(), parsed).otherwise(malformed).alias("doc"))
     return doc.select("config_id", "config_name", F.posexplode("doc.stores").alias("store_pos", "store"))
 
 
