@@ -31,7 +31,7 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 def packed(values: np.ndarray) -> bytes:
     """An array compressed with the first bytes of all numbers together, then the second ones, and so on."""
     planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T
-    return zstandard.compress(planes.tobytes(), 1)
+    return zstandard.compress(planes.tobytes(), 5)
 
 
 def numbers(data: bytes, kind: str) -> np.ndarray:
