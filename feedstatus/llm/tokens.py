@@ -6,7 +6,7 @@ from array import array
 
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 800_000
 CUT = re.compile(r"(?<=\S) (?=\S)")
 
 
