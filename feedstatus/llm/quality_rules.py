@@ -134,6 +134,8 @@ def assess_documents(
 
 def keep_good_documents(docs: DataFrame, **rules) -> DataFrame:
     """The documents that pass :func:`assess_documents`, in their own columns, without frequent lines."""
-    kept = assess_documents(docs, **rules).filter("kept")
+    assessed = assess_documents(docs, **rules)
+    # A plain filter would be pushed below the measures and compute them a second time.
+    kept = assessed.select(F.explode(F.when(F.col("kept"), F.array(F.struct("document", "clean_text")))).alias("row"))
     return kept.select(*[
-        F.col("clean_text").alias(c) if c == "text" else F.col("document")[c].alias(c) for c in docs.columns])
+        F.col("row.clean_text").alias(c) if c == "text" else F.col("row.document")[c].alias(c) for c in docs.columns])
