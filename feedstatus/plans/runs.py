@@ -224,13 +224,18 @@ def backfill_runs(spark: SparkSession, root: str, out: str, first: dt.date = YEA
     return _read_runs(spark, runs_path)
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    """True when there is a table at ``path``; a damaged one raises instead of counting as absent."""
+def _table_exists(spark: SparkSession, path: str, never_empty: bool = False) -> bool:
+    """True when there is a table at ``path``.
+
+    A partitioned table whose runs had no rows is a folder without files and counts as absent.  With
+    ``never_empty``, such a folder can only be what a broken-off write left, and raises.
+    """
+    absent = {"PATH_NOT_FOUND"} if never_empty else {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
     try:
         spark.read.parquet(path).schema
         return True
     except AnalysisException as exc:
-        if exc.getCondition() == "PATH_NOT_FOUND":
+        if exc.getCondition() in absent:
             return False
         raise
 
@@ -278,7 +283,7 @@ def upsert_item_status(spark: SparkSession, table: str, report: DataFrame) -> Da
         F.max_by("statuses", "run_date").alias("n_statuses"),
         F.min("run_date").alias("n_first"),
     )
-    if _table_exists(spark, table):
+    if _table_exists(spark, table, never_empty=True):
         old = spark.read.parquet(table).select(
             "item_number", F.col("last_run_date").alias("o_last"), F.col("statuses").alias("o_statuses"),
             F.col("first_run_date").alias("o_first"),

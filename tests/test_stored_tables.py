@@ -87,4 +87,4 @@ def test_damaged_status_table_is_not_taken_for_absent(spark, scratch_dir):
     assert not runs._table_exists(spark, os.path.join(scratch_dir, "none"))
     os.makedirs(os.path.join(scratch_dir, "damaged", "_temporary"))
     with pytest.raises(AnalysisException):
-        runs._table_exists(spark, os.path.join(scratch_dir, "damaged"))
+        runs._table_exists(spark, os.path.join(scratch_dir, "damaged"), never_empty=True)
