@@ -110,7 +110,7 @@ def repeated_lines(
     texts = found.select("node", "line").join(candidates.select("node").distinct(), "node", "left_semi")
     members = store(candidates.join(texts.groupBy("node").agg(F.first("line").alias("line")), "node"), "members")
     # Shingle sets take some 70 bytes a character, so tasks get fewer rows than those that compare fingerprints.
-    links = link_members(members, lambda r: similar_lines(r, width, threshold), bucket_rows=4_000, task_rows=8_000)
+    links = link_members(members, lambda r: similar_lines(r, width, threshold), task_rows=8_000)
 
     groups = connected_components(links)
     grouped = keyed.join(groups, "node", "left").select("doc_id", "at", F.coalesce("component", "node").alias("line"))
