@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedstatus.functions.keys import is_allowed, match_key, prefix_of
+from feedstatus.functions.keys import is_allowed, prefix_of
 from feedstatus.operators import classify as C
+from feedstatus.operators.repair import misspelled_items
 from feedstatus.operators.report import build_report, unclassified_rows
 from feedstatus.plans.settings import PREFIXES, TABLE_STATUS_DATE
 from feedstatus.sources.tables import catalog_table, feed_table, history_table
@@ -104,6 +105,8 @@ def vendor_change_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def match_keys_of_feed(spark: SparkSession, root: str) -> DataFrame:
-    feed = feed_table(spark, root)
-    return feed.select("item_number", match_key("item_number").alias("match_key"))
+def misspelled_item_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """Feed rows left unclassified only because of how their item number is written, with the statuses they miss."""
+    return misspelled_items(*_inputs(spark, root), PREFIXES).select(
+        "file_name", "row_pos", "loaded_at", "item_number", "repaired_item_number", "statuses"
+    )

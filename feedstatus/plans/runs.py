@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from feedstatus.functions.dates import lookback_date, next_working_day, working_days
 from feedstatus.functions.keys import prefix_of
 from feedstatus.operators import routing as RT
-from feedstatus.operators.classify import allowed_items, large_fanout, status_basis, status_rows, with_basis
+from feedstatus.operators.classify import allowed_items, fanout_audit, large_fanout, status_basis, status_rows, with_basis
 from feedstatus.operators.joins import is_small
 from feedstatus.operators.ordering import number_within
 from feedstatus.operators.report import REPORT_TAIL, build_report, check_feed_columns, report_rows
@@ -260,6 +260,24 @@ def change_run_backfill(spark: SparkSession, root: str) -> DataFrame:
     return backfill_runs(spark, root, work_dir(spark, "change_run_backfill", source_key(root)))
 
 
+def store_vendor_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Routed rows and distinct items per run date of the year, enabled store and vendor name as written.
+
+    Rows are counted, never expanded: an item's feed rows are multiplied by the number of its statuses.
+    """
+    feed = with_run_date(feed_table(spark, root), YEAR_START, YEAR_END)
+    audit = fanout_audit(feed, history_table(spark, root), catalog_table(spark, root), PREFIXES)
+    copies = audit.select("item_number", (
+        F.greatest("latest_ties", F.lit(1)) * F.greatest("listings", F.lit(1))).alias("copies"))
+    items = feed.groupBy("run_date", "vendor_name", "item_number").agg(F.count(F.lit(1)).alias("feed_rows"))
+    sized = items.join(copies, "item_number", "left").select(
+        "run_date", "vendor_name", "item_number", prefix_of("item_number").alias("prefix"),
+        (F.col("feed_rows") * F.coalesce("copies", F.lit(1))).alias("rows"))
+    routes = enabled_routes(read_table(spark, root, "route_configs"), CURRENT_CONFIG_ID)
+    return RT.route_report(sized, routes).groupBy("run_date", "store_name", "vendor_name").agg(
+        F.sum("rows").alias("rows"), F.countDistinct("item_number").alias("distinct_items"))
+
+
 # ---------------------------------------------------------- current status
 
 

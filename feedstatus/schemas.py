@@ -60,6 +60,9 @@ MAIL_MESSAGES = _struct(
     ("payload", _struct(("parts", T.ArrayType(MESSAGE_PART, True)))),
 )
 MAIL_ATTACHMENTS = _struct(("message_id", S), ("attachment_id", S), ("size", L), ("data", S))
+ATTACHMENT_EXPORTS = _struct(
+    ("export_id", L), ("message_id", S), ("attachment_id", S), ("exported_at", TS), ("size", L), ("data", S),
+)
 ROUTE_CONFIGS = _struct(("config_id", L), ("config_name", S), ("saved_at", TS), ("body", S))
 
 TABLE_SCHEMAS = {
@@ -68,6 +71,7 @@ TABLE_SCHEMAS = {
     "catalog_items": CATALOG_ITEMS,
     "mail_messages": MAIL_MESSAGES,
     "mail_attachments": MAIL_ATTACHMENTS,
+    "attachment_exports": ATTACHMENT_EXPORTS,
     "route_configs": ROUTE_CONFIGS,
 }
 

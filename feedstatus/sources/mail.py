@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedstatus.functions.codecs import base64url_to_binary
+from feedstatus.functions.codecs import base64_size, base64url_to_binary
 from feedstatus.operators.joins import BROADCAST_ROW_LIMIT, is_small
 
 
@@ -71,6 +71,18 @@ def decoded_attachments(attachments: DataFrame) -> DataFrame:
     )
 
 
+def size_mismatches(exports: DataFrame, messages: DataFrame) -> DataFrame:
+    """Exports whose data decodes to another length than the stated size, with their message if it is known.
+
+    Sizes are compared where the exports are read, so only the mismatches, without their data, are joined.
+    """
+    sized = exports.select(
+        "export_id", "message_id", "attachment_id", "exported_at", "size", base64_size("data").alias("decoded_size"))
+    wrong = sized.where(F.col("size") != F.col("decoded_size"))
+    return wrong.withColumn("missing_bytes", F.col("size") - F.col("decoded_size")).join(
+        messages.select("message_id", "received_at", "sender", "subject"), "message_id", "left")
+
+
 def extract_attachments(
     messages: DataFrame,
     attachments: DataFrame,

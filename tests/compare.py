@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 
 TABLES = [
-    "vendor_lines", "item_actions", "catalog_items", "mail_messages", "mail_attachments",
+    "vendor_lines", "item_actions", "catalog_items", "mail_messages", "mail_attachments", "attachment_exports",
     "route_configs", "part", "supplier", "lineitem", "events",
 ]
 
