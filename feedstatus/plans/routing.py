@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedstatus.functions.dates import lookback_date, weekday
@@ -17,9 +17,9 @@ from feedstatus.sinks.tables import replace_table
 from feedstatus.sources.routes import enabled_routes, enabled_stores, parse_routes, parse_stores
 from feedstatus.sources.tables import feed_table, read_table
 
-# Sort order of a store's routed rows: configured prefix order, then file and
-# sheet order; identical positions are broken by status, nulls first.
-def report_order() -> list:
+
+def report_order() -> list[Column]:
+    """Order of a store's routed rows: configured prefix order, file order, sheet order, then status (nulls first)."""
     return [
         F.col("prefix_pos").asc(), F.col("loaded_at").asc(), F.col("file_name").asc(),
         F.col("row_pos").asc(), F.col("status").asc_nulls_first(),

@@ -25,6 +25,7 @@ from feedstatus.operators.joins import is_small
 from feedstatus.operators.ordering import number_within
 from feedstatus.operators.report import REPORT_TAIL, build_report, check_feed_columns, report_rows
 from feedstatus.plans import mail as MP
+from feedstatus.plans.routing import report_order
 from feedstatus.plans.settings import (
     CURRENT_CONFIG_ID,
     MAIL_RUN_DATE,
@@ -75,14 +76,6 @@ def table_routed(spark: SparkSession, root: str, run_date: dt.date) -> DataFrame
     return RT.route_report(table_report(spark, root, run_date), routes).select(*ROUTED_COLUMNS)
 
 
-def report_order() -> list[Column]:
-    """Configured prefix order, then file order, then sheet order; status (nulls first) last."""
-    return [
-        F.col("prefix_pos").asc(), F.col("loaded_at").asc(), F.col("file_name").asc(),
-        F.col("row_pos").asc(), F.col("status").asc_nulls_first(),
-    ]
-
-
 @dataclass
 class RunOutputs:
     routed: DataFrame
@@ -129,9 +122,14 @@ def routed_report_replace(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_run(archive: str, run_date: dt.date, routed: DataFrame) -> None:
-    """Merge one run into the archive, replacing every archived row of that run date."""
-    rows = routed.select(F.lit(run_date).alias("run_date"), *routed.columns)
-    replace_partitions(rows, archive, ["run_date"])
+    """Merge one run into the archive, replacing every archived row of that run date, also by none."""
+    rows = materialize(routed.select(F.lit(run_date).alias("run_date"), *routed.columns), "merged_run")
+    if rows.isEmpty() and _table_exists(routed.sparkSession, archive):
+        archived = routed.sparkSession.read.parquet(archive)
+        kept = materialize(archived.where(F.col("run_date") != F.lit(run_date)), "archive")
+        replace_table(kept, archive, ["run_date"])
+    else:
+        replace_partitions(rows, archive, ["run_date"])
 
 
 def report_archive_merge(spark: SparkSession, root: str) -> DataFrame:

@@ -47,6 +47,11 @@ def test_archive_merge_replaces_its_run_only(spark, scratch_dir):
     merge_run(archive, D(2024, 6, 17), first.limit(1))
     rows = sorted((str(r["run_date"]), r["store_name"], r["row_pos"]) for r in spark.read.parquet(archive).collect())
     assert rows == [("2024-06-17", "s", 1), ("2024-06-18", "t", 9)]
+    merge_run(archive, D(2024, 6, 17), first.limit(0))
+    assert [(r["store_name"], r["row_pos"]) for r in spark.read.parquet(archive).collect()] == [("t", 9)]
+    merge_run(archive, D(2024, 6, 18), second.limit(0))
+    merge_run(archive, D(2024, 6, 18), second)
+    assert [(r["store_name"], r["row_pos"]) for r in spark.read.parquet(archive).collect()] == [("t", 9)]
 
 
 def test_replace_leaves_no_stale_store(spark, scratch_dir):
