@@ -66,12 +66,29 @@ def band_keys(line: Column, width: int, bands: int, rows: int) -> Column:
     return compute(line)
 
 
+def parity_bits(shingles: list[np.ndarray], bits: int = 2048) -> np.ndarray:
+    """A row of ``bits`` bits per set of hashes: whether an odd number of its hashes fall on each position.
+
+    Two rows differ in at most as many bits as their sets differ in members.
+    """
+    rows = np.empty((len(shingles), bits // 64), np.uint64)
+    for k, own in enumerate(shingles):
+        odd = np.bincount((own % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+        rows[k] = np.packbits(odd.astype(bool)).view(np.uint64)
+    return rows
+
+
 def similar_lines(rows: pd.DataFrame, width: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Links between lines (columns ``bucket``, ``node``, ``line``) with a Jaccard similarity of ``threshold`` or more."""
+    """Links between lines (columns ``bucket``, ``node``, ``line``) with a Jaccard similarity of ``threshold`` or more.
+
+    Parity bits give an upper bound of each pair's similarity; only pairs that it leaves open have their shingles
+    compared one by one.
+    """
     once = rows.drop_duplicates("node")
     hashes, start, end = shingle_hashes(once["line"].tolist(), width, np.uint64)
-    sets = [set(hashes[i:j].tolist()) for i, j in zip(start, end)]
-    sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+    shingles = [np.unique(hashes[i:j]) for i, j in zip(start, end)]
+    parity = parity_bits(shingles)
+    sizes = np.fromiter(map(len, shingles), np.int64, len(shingles))
     names = once["node"].to_numpy()
     node = pd.Index(names).get_indexer(rows["node"])
     bucket = rows["bucket"].to_numpy()
@@ -80,8 +97,16 @@ def similar_lines(rows: pd.DataFrame, width: int, threshold: float) -> tuple[np.
     size = sizes[node]
 
     def similar(i: np.ndarray, j: np.ndarray) -> np.ndarray:
-        common = np.fromiter((len(sets[a] & sets[b]) for a, b in zip(node[i], node[j])), np.int64, len(i))
-        return common >= threshold * (size[i] + size[j] - common)
+        both = size[i] + size[j]
+        apart = np.concatenate([
+            np.bitwise_count(parity[node[i[k:k + 2048]]] ^ parity[node[j[k:k + 2048]]]).sum(axis=1, dtype=np.int64)
+            for k in range(0, len(i), 2048)])
+        near = both - apart >= threshold * (both + apart)
+        common = np.fromiter((
+            len(np.intersect1d(shingles[a], shingles[b], assume_unique=True))
+            for a, b in zip(node[i[near]], node[j[near]])), np.int64, near.sum())
+        near[near] = common >= threshold * (both[near] - common)
+        return near
 
     member, top = spanning_links(bucket, node, lambda i, j: size[i] >= threshold * size[j], similar)
     return names[member], names[top]

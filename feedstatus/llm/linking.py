@@ -18,21 +18,18 @@ from feedstatus.session import ship_code
 Mask = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-def root(parent: np.ndarray, x: np.ndarray) -> np.ndarray:
-    """The root of each entry of ``x``."""
-    r = parent[x]
-    while not np.array_equal(up := parent[r], r):
-        r = up
-    return r
-
-
 def union(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
-    """Join the sets of ``a[i]`` and ``b[i]`` for every i; the smallest position stays root."""
+    """Join the sets of ``a[i]`` and ``b[i]`` for every i.
+
+    ``parent`` holds the root of each position, the smallest of its set, before and after.
+    """
     while a.size:
-        ra, rb = root(parent, a), root(parent, b)
+        ra, rb = parent[a], parent[b]
         apart = ra != rb
         a, b, ra, rb = a[apart], b[apart], ra[apart], rb[apart]
         np.minimum.at(parent, np.maximum(ra, rb), np.minimum(ra, rb))
+        while not np.array_equal(up := parent[parent], parent):
+            parent[:] = up
 
 
 def spanning_links(bucket: np.ndarray, node: np.ndarray, in_reach: Mask, similar: Mask) -> tuple[np.ndarray, np.ndarray]:
@@ -50,19 +47,18 @@ def spanning_links(bucket: np.ndarray, node: np.ndarray, in_reach: Mask, similar
         left = left[left + gap < n]
         left = left[bucket[left] == bucket[left + gap]]
         left = left[in_reach(left, left + gap)]
-        apart = root(parent, node[left]) != root(parent, node[left + gap])
+        apart = parent[node[left]] != parent[node[left + gap]]
         a = left[apart]
         if a.size:
             hit = similar(a, a + gap)
             union(parent, node[a[hit]], node[a[hit] + gap])
         if gap & (gap - 1) == 0 and left.size:  # leave buckets that are connected as a whole
-            top = root(parent, node)
+            top = parent[node]
             whole = np.minimum.reduceat(top, starts) == np.maximum.reduceat(top, starts)
             left = left[~whole[of[left]]]
         gap += 1
-    top = root(parent, np.arange(len(parent)))
-    member = np.flatnonzero(top != np.arange(len(parent)))
-    return member, top[member]
+    member = np.flatnonzero(parent != np.arange(len(parent)))
+    return member, parent[member]
 
 
 def link_members(
