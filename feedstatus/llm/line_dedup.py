@@ -131,11 +131,12 @@ def repeated_lines(
         *[F.min(f"b{b}").alias(f"b{b}") for b in range(bands)])
     banded = store(per_line.select("node", F.explode(F.array(*[f"b{b}" for b in range(bands)])).alias("bucket")), "bands")
     shared = banded.groupBy("bucket").agg(F.count("*").alias("n"), F.min("node").alias("lead")).filter("n > 1").drop("n")
-    candidates = store(banded.join(shared, "bucket"), "candidates")
-    texts = found.select("node", "line").join(candidates.select("node").distinct(), "node", "left_semi")
-    members = store(candidates.join(texts.groupBy("node").agg(F.first("line").alias("line")), "node"), "members")
-    # Shingle sets take some 70 bytes a character, so tasks get fewer rows than those that compare fingerprints.
-    links = link_members(members, lambda r: similar_lines(r, width, threshold), task_rows=8_000)
+    # Stored tables have a known size, by which Spark chooses between a broadcast and a shuffle of the larger side.
+    candidates = store(banded.join(store(shared, "shared-bands"), "bucket"), "candidates")
+    compared = store(candidates.select("node").distinct(), "compared-lines")
+    texts = found.select("node", "line").join(compared, "node", "left_semi").groupBy("node").agg(F.first("line").alias("line"))
+    links = link_members(
+        candidates, lambda r: similar_lines(r, width, threshold), texts, bucket_rows=8_000, task_rows=8_000)
 
     groups = connected_components(links)
     grouped = keyed.join(groups, "node", "left").select("doc_id", "at", F.coalesce("component", "node").alias("line"))

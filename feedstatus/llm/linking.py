@@ -6,7 +6,7 @@ already connected are skipped.  What comes out per bucket is at most one link pe
 exactly the members that a comparison of all pairs would connect.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -63,16 +63,18 @@ def spanning_links(bucket: np.ndarray, node: np.ndarray, in_reach: Mask, similar
 
 def link_members(
     members: DataFrame,
-    connect: Callable[[pd.DataFrame], Iterator[tuple[np.ndarray, np.ndarray]]],
+    connect: Callable[[pd.DataFrame], tuple[np.ndarray, np.ndarray]],
+    payload: DataFrame | None = None,
     bucket_rows: int = 20_000,
     task_rows: int = 50_000,
 ) -> DataFrame:
-    """Links ``a, b`` between similar members (``bucket`` long, ``node`` long, any payload) of each bucket.
+    """Links ``a, b`` between similar members (``bucket`` long, ``node`` long) of each bucket.
 
     ``connect`` takes the rows of whole buckets and returns arrays of linked nodes.  A bucket of over ``bucket_rows``
     members is cut into parts, and every pair of parts is compared by a task of its own, so no bucket has to fit
     into one task and no pair of members is left out.  Buckets with an equal ``lead``, if there is such a column, are
-    compared by the same task.  ``members`` should be a stored table; it is read three times.
+    compared by the same task.  ``payload`` has further columns per ``node`` that ``connect`` needs; a task gets them
+    once per node, however many buckets the node is in.  ``members`` should be a stored table; it is read three times.
     """
     ship_code(members.sparkSession)
     large = members.groupBy("bucket").count().filter(F.col("count") > bucket_rows).select(
@@ -87,8 +89,13 @@ def link_members(
         members.join(large, "bucket", "left").withColumn("pair", F.explode(pairs)).drop("parts")
         .withColumn("bucket", F.when(F.col("pair") == 0, F.col("bucket")).otherwise(F.xxhash64("bucket", "pair")))
         .withColumn("task", F.pmod(F.xxhash64(lead), F.lit(tasks))).drop("pair", "lead"))
+    dealt = dealt.groupBy("task", "node").agg(F.collect_list("bucket").alias("buckets"))
+    if payload is not None:
+        dealt = dealt.join(payload, "node")
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
+        buckets = rows.pop("buckets")
+        rows = rows.loc[np.repeat(rows.index, buckets.map(len))].assign(bucket=np.concatenate(buckets.tolist()))
         a, b = connect(rows)
         return pd.DataFrame({"a": a, "b": b})
 
