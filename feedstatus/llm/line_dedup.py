@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedstatus.llm.components import connected_components
 from feedstatus.llm.linking import link_members, spanning_links
-from feedstatus.llm.tables import store
+from feedstatus.llm.tables import Stored, store
 from feedstatus.llm.text import lines, trimmed
 from feedstatus.session import ship_code
 
@@ -129,10 +129,13 @@ def repeated_lines(
 
     per_line = keyed.select("node", *[F.col("bands")[b].alias(f"b{b}") for b in range(bands)]).groupBy("node").agg(
         *[F.min(f"b{b}").alias(f"b{b}") for b in range(bands)])
-    banded = store(per_line.select("node", F.explode(F.array(*[f"b{b}" for b in range(bands)])).alias("bucket")), "bands")
-    shared = banded.groupBy("bucket").agg(F.count("*").alias("n"), F.min("node").alias("lead")).filter("n > 1").drop("n")
+    banded = Stored(per_line.select("node", F.explode(F.array(*[f"b{b}" for b in range(bands)])).alias("bucket")), "bands")
+    shared = Stored(banded.df.groupBy("bucket").agg(
+        F.count("*").alias("n"), F.min("node").alias("lead")).filter("n > 1").drop("n"), "shared-bands")
     # Stored tables have a known size, by which Spark chooses between a broadcast and a shuffle of the larger side.
-    candidates = store(banded.join(store(shared, "shared-bands"), "bucket"), "candidates")
+    candidates = store(banded.df.join(shared.df, "bucket"), "candidates")
+    banded.drop()
+    shared.drop()
     compared = store(candidates.select("node").distinct(), "compared-lines")
     texts = found.select("node", "line").join(compared, "node", "left_semi").groupBy("node").agg(F.first("line").alias("line"))
     links = link_members(
