@@ -9,102 +9,27 @@ chunks, and the counts go back to the chunks that asked.  So a bigram that every
 chunk, no count table has to fit into one place, and all tables are kept in the shared work folder.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedstatus.llm.repeats import word_hashes
+from feedstatus.llm.chunks import END, Chunk, answered, bucket_edges, joined, packed, read_chunks
 from feedstatus.llm.tables import store
 from feedstatus.session import ship_code
 
-END = np.uint64(1)
 DISCOUNTED = 5
-CHUNK_BYTES = 8_000_000
-CHUNK = "chunk long, docs array<long>, held binary, sizes binary, words binary, tokens binary, trained long"
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def packed(values: np.ndarray) -> bytes:
-    """An array compressed with the first bytes of all numbers together, then the second ones, and so on."""
-    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T
-    return zstandard.compress(planes.tobytes(), 5)
-
-
-def numbers(data: bytes, kind: str) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(size, -1)
-    return np.ascontiguousarray(planes.T).view(kind).ravel()
-
-
-def joined(parts: Iterable[bytes], kind: str) -> tuple[np.ndarray, np.ndarray]:
-    """All numbers of several packed arrays, and where to cut them apart again."""
-    arrays = [numbers(p, kind) for p in parts]
-    return np.concatenate(arrays), np.cumsum([len(a) for a in arrays])[:-1]
-
-
-def bucket_edges(words: np.ndarray, buckets: int) -> np.ndarray:
-    """Where the slice of each hash range begins and ends in sorted hashes."""
-    return np.searchsorted((words >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), np.arange(buckets + 1))
-
-
-def in_pieces(batch: pd.DataFrame) -> list[pd.DataFrame]:
-    """The rows in consecutive pieces of about ``CHUNK_BYTES`` of text."""
-    piece = batch["text"].map(len, na_action="ignore").fillna(0).cumsum() // CHUNK_BYTES
-    return [rows for _, rows in batch.groupby(piece)]
-
-
-def read_chunks(docs: DataFrame, held_out: Column) -> DataFrame:
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in (part for whole in batches for part in in_pieces(whole)):
-            hashes = [np.append(word_hashes(t), END) for t in batch["text"]]
-            sizes = np.array([len(h) for h in hashes], "<i4")
-            words, tokens = np.unique(np.concatenate(hashes), return_inverse=True)
-            held = batch["held"].to_numpy(bool)
-            yield pd.DataFrame({
-                "chunk": [batch["row"].iloc[0]], "docs": [[None if pd.isna(d) else int(d) for d in batch["doc_id"]]],
-                "held": [packed(held)], "sizes": [packed(sizes)], "words": [packed(words)],
-                "tokens": [packed(tokens.astype("<u4"))], "trained": [int(sizes[~held].sum())]})
-
-    return docs.select(
-        "doc_id", F.col("text").cast("binary").alias("text"), F.coalesce(held_out, F.lit(False)).alias("held"),
-        F.monotonically_increasing_id().alias("row")).mapInPandas(read, CHUNK)
-
-
-class Chunk:
-    """The arrays of one chunk, with its distinct bigrams in order of context and successor."""
-
-    def __init__(self, row):
-        self.docs, self.held, self.sizes = row.docs, numbers(row.held, "?"), numbers(row.sizes, "<i4")
-        self.words, self.tokens = numbers(row.words, "<u8"), numbers(row.tokens, "<u4")
-        self.starts = np.r_[0, np.cumsum(self.sizes)[:-1]]
-        self.train = np.repeat(~self.held, self.sizes)
-
-    def bigrams(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Context, successor (as places in ``words``) and, for every token, which bigram it ends; a text begins after an end."""
-        context = np.roll(self.tokens, 1)
-        context[self.starts] = np.searchsorted(self.words, END)
-        pairs, which = np.unique(context.astype(np.uint64) << np.uint64(32) | self.tokens, return_inverse=True)
-        return (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64), which
-
-
-def answered(chunks: DataFrame, questions: Callable, schema: str, answer: Callable, reply: str, buckets: int, name: str):
-    """``chunks`` with ``answers``, the replies to its questions in order of bucket, and the stored replies."""
-
-    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples():
-                asked = pd.DataFrame(questions(row, buckets))
-                yield asked.assign(chunk=row.chunk, bucket=np.arange(buckets))
-
-    replies = store(chunks.mapInPandas(ask, f"chunk long, bucket int, {schema}").groupBy("bucket").applyInPandas(
-        lambda rows: answer(rows).assign(chunk=rows["chunk"], bucket=rows["bucket"]), f"chunk long, bucket int, {reply}"), name)
-    fields = [c.split()[0] for c in reply.split(", ") if c.endswith("binary")]
-    per_chunk = replies.groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("bucket", *fields))).alias(name))
-    return chunks.join(per_chunk, "chunk"), replies
+def bigrams(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Context, successor (as places in ``words``) and, for every token, which bigram it ends; a text begins after an end."""
+    context = np.roll(chunk.tokens, 1)
+    context[chunk.starts] = np.searchsorted(chunk.words, END)
+    pairs, which = np.unique(context.astype(np.uint64) << np.uint64(32) | chunk.tokens, return_inverse=True)
+    return (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64), which
 
 
 def ask_words(row, buckets: int) -> dict:
@@ -127,7 +52,7 @@ def count_words(rows: pd.DataFrame) -> pd.DataFrame:
 def ask_bigrams(row, buckets: int) -> dict:
     chunk = Chunk(row)
     counts = joined((a["counts"] for a in row.unigrams), "<u8")[0]
-    context, successor, which = chunk.bigrams()
+    context, successor, which = bigrams(chunk)
     seen = np.bincount(which[chunk.train], minlength=len(context)).astype("<u4")
     edges = np.searchsorted(context, bucket_edges(chunk.words, buckets))
     used, first = np.unique(context, return_index=True)
@@ -183,7 +108,7 @@ def score_chunk(row, total: int, known: int, discount: np.ndarray) -> pd.DataFra
     chunk = Chunk(row)
     count = joined((a["counts"] for a in row.unigrams), "<u8")[0].astype(float)
     unigram = (count + 1) / (total + known + 1)
-    context, successor, which = chunk.bigrams()
+    context, successor, which = bigrams(chunk)
     pair = joined((a["counts"] for a in row.bigrams), "<u4")[0].astype(np.int64)
     used, of = np.unique(context, return_inverse=True)
     facts = joined((a["facts"] for a in row.bigrams), "<u8")[0].reshape(len(used), -1).astype(float)

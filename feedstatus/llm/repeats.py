@@ -1,31 +1,23 @@
-"""Repeated passages across documents, by a sparse suffix array.
+"""Repeated passages across documents, by the hashes of all their windows of ``min_words`` words.
 
-A suffix is kept only where a text's own words select it: in every run of shingles of a certain length, the position of the
-one with the smallest hash.  A passage of ``min_words`` words contains at least one such position, the same in every copy.
-Suffixes that begin with a shingle found elsewhere are sorted, forwards and backwards, and neighbours are compared:
-the match is extended to the right and to the left, and counts if it spans ``min_words`` words.
+A word lies in a repeated passage exactly if it lies in a window that another document also holds.  Equal windows have the
+same lowest shingle hash, so only windows whose lowest shingle occurs in several documents are looked up themselves.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from feedstatus.llm.chunks import Chunk, answered, ascending, bucket_edges, joined, packed, packed_ascending, read_chunks
 from feedstatus.llm.tables import store
 from feedstatus.session import ship_code
 
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def word_hashes(text: bytes | None) -> np.ndarray:
-    words = (text or b"").lower().split()
-    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-
-
 def sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     """``best`` (minimum or maximum) of every ``width`` neighbours, in a logarithmic number of passes."""
     done = 1
@@ -35,93 +27,123 @@ def sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def selected_suffixes(words: np.ndarray, min_words: int, shingle: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the kept suffixes and the hashes of their first ``shingle`` words."""
-    if len(words) < min_words:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    grams = np.zeros(len(words) - shingle + 1, np.uint64)
-    for k in range(shingle):
-        grams = grams * FACTOR + words[k:k + len(grams)]
-    grams ^= grams >> np.uint64(31)
-    grams *= FACTOR
-    run = min_words - shingle + 1
-    lowest = sliding(np.minimum, grams, run)
-    edge = np.zeros(run - 1, np.uint64)
-    at = np.flatnonzero(grams == sliding(np.maximum, np.concatenate([edge, lowest, edge]), run))
-    return at, grams[at].view(np.int64)
+def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    hashes = np.zeros(len(words) - width + 1, np.uint64)
+    for k in range(width):
+        hashes *= FACTOR
+        hashes += words[k:k + len(hashes)]
+    hashes ^= hashes >> np.uint64(31)
+    return hashes * FACTOR
 
 
-def common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Per row, how many leading entries are equal and not padding."""
-    return np.logical_and.accumulate((a == b) & (a != 0), axis=1).sum(axis=1)
+def two_smallest(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys in order, the smallest and second smallest document of each, and every row's place among the keys.
 
-
-def repeated_passages(docs: DataFrame, min_words: int = 50, shingle: int = 10, group_rows: int = 20_000) -> DataFrame:
+    A key of one document has it as both.
+    """
+    order = np.lexsort((docs, keys))
+    keys, docs = keys[order], docs[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = keys[1:] != keys[:-1]
+    of, first = np.cumsum(new) - 1, docs[new]
+    others = np.flatnonzero(docs != first[of])
+    shared, at = np.unique(of[others], return_index=True)
+    second = first.copy()
+    second[shared] = docs[others[at]]
+    which = np.empty_like(of)
+    which[order] = of
+    return keys[new], first, second, which
+
+
+def ask_holders(keys: np.ndarray, docs: np.ndarray, buckets: int) -> dict:
+    new = np.ones(len(keys), bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (docs[1:] != docs[:-1])
+    names, first, second, _ = two_smallest(keys[new], docs[new])
+    edges = bucket_edges(names, buckets)
+    spans = list(zip(edges, edges[1:]))
+    return {
+        "names": [packed_ascending(names[i:j]) for i, j in spans], "first": [packed(first[i:j]) for i, j in spans],
+        "apart": [packed((first ^ second)[i:j]) for i, j in spans]}
+
+
+def find_holders(rows: pd.DataFrame) -> pd.DataFrame:
+    """Per asked key the two smallest documents of all chunks that hold it, as ``first`` and ``first ^ second``; 0 if only one does."""
+    names, cuts = joined(rows["names"], "<u8", ascending)
+    docs, apart = joined(rows["first"], "<i8")[0], joined(rows["apart"], "<i8")[0]
+    more = apart != 0
+    _, first, second, which = two_smallest(np.r_[names, names[more]], np.r_[docs, (docs ^ apart)[more]])
+    first, apart, which = np.where(first == second, 0, first), first ^ second, which[:len(names)]
+    return pd.DataFrame({
+        "first": [packed(p) for p in np.split(first[which], cuts)], "apart": [packed(p) for p in np.split(apart[which], cuts)]})
+
+
+class Windows:
+    """All windows of ``width`` words that lie within one text of a chunk: place, document, and lowest shingle hash."""
+
+    def __init__(self, row, width: int, shingle: int):
+        chunk = Chunk(row)
+        self.width, self.words = width, chunk.words[chunk.tokens]
+        start = np.repeat(chunk.starts, chunk.sizes)
+        end = start + np.repeat(chunk.sizes, chunk.sizes) - 1
+        self.at = np.flatnonzero(np.arange(len(start)) + width <= end)
+        self.start, self.docs = start[self.at], np.repeat(np.array(chunk.docs, np.int64), chunk.sizes)[self.at]
+        self.lowest = sliding(np.minimum, window_hashes(self.words, shingle), width - shingle + 1)[self.at] if len(
+            self.at) else np.empty(0, np.uint64)
+
+    def candidates(self, answers) -> np.ndarray:
+        """Keeps the windows whose lowest shingle several documents hold, and returns their hashes."""
+        if not len(self.at):
+            return self.lowest
+        shared = joined((a["apart"] for a in answers), "<i8")[0] != 0
+        kept = shared[np.searchsorted(np.unique(self.lowest), self.lowest)]
+        self.at, self.start, self.docs = self.at[kept], self.start[kept], self.docs[kept]
+        return window_hashes(self.words, self.width)[self.at]
+
+
+def passages(windows: Windows, hashes: np.ndarray, answers) -> pd.DataFrame:
+    """The runs of windows that other documents also hold."""
+    which = np.unique(hashes, return_inverse=True)[1]
+    first, apart = (joined((a[c] for a in answers), "<i8")[0][which] for c in ("first", "apart"))
+    shared = apart != 0
+    at, start, doc, first, apart = (x[shared] for x in (windows.at, windows.start, windows.docs, first, apart))
+    other = np.where(first == doc, first ^ apart, first)
+    new = np.ones(len(at), bool)
+    new[1:] = (start[1:] != start[:-1]) | (at[1:] - at[:-1] > windows.width)
+    begin, last = np.flatnonzero(new), np.flatnonzero(np.roll(new, -1))
+    return pd.DataFrame({
+        "doc_id": doc[begin], "start": (at - start)[begin], "end": (at - start)[last] + windows.width,
+        "other_doc_id": np.minimum.reduceat(other, begin) if len(begin) else other})
+
+
+def repeated_passages(docs: DataFrame, min_words: int = 50, shingle: int = 10, bucket_words: int = 2_000_000) -> DataFrame:
     """``doc_id, start, end, other_doc_id``: passages of ``min_words`` or more words that another document also holds.
 
     ``start`` and ``end`` count white-space separated words, ``end`` exclusive; A-Z count as lower case; overlapping
-    passages of a document are merged, and ``other_doc_id`` is the smallest id met as a partner.  All copies are
-    listed.  A shingle found in over ``group_rows`` places is compared in random parts of about that size, so a
-    passage that a third of all documents share needs no task of its own kind; its holders find partners in any part.
+    passages of a document are merged, and ``other_doc_id`` is the smallest id of another document that holds
+    ``min_words`` words of it.  All copies are listed, however many there are and whatever surrounds them.
     Null and shorter texts and rows without an id have no passages; rows with the same id are one document.
     """
     ship_code(docs.sparkSession)
-    texts = docs.filter("doc_id IS NOT NULL").select("doc_id", F.col("text").cast("binary").alias("text"))
-    before = min_words - shingle
+    chunks = store(read_chunks(docs.filter("doc_id IS NOT NULL"), F.lit(False)), "chunks")
+    buckets = max(1, int((chunks.agg(F.sum("trained")).first()[0] or 0) // bucket_words))
+    question, reply = "names binary, first binary, apart binary", "first binary, apart binary"
 
-    def select(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [selected_suffixes(word_hashes(t), min_words, shingle) for t in batch["text"]]
-            yield pd.DataFrame({
-                "doc_id": np.repeat(batch["doc_id"].to_numpy(), [len(at) for at, _ in found]),
-                "at": np.concatenate([at for at, _ in found] or [[]]), "key": np.concatenate([k for _, k in found] or [[]])})
-
-    suffixes = store(texts.mapInPandas(select, "doc_id long, at int, key long"), "suffixes")
-    shared = suffixes.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).filter(
-        "a <> b").select("key", F.ceil(F.col("n") / group_rows).alias("parts"))
-    wanted = suffixes.join(shared, "key").withColumn(
-        "part", F.xxhash64("key", F.pmod(F.xxhash64("doc_id"), "parts"))).groupBy("doc_id").agg(
-        F.sort_array(F.collect_set(F.struct("at", "part"))).alias("marks"))
-
-    def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def ask_shingles(row, buckets: int) -> dict:
+        windows = Windows(row, min_words, shingle)
+        return ask_holders(windows.lowest, windows.docs, buckets)
+
+    def ask_windows(row, buckets: int) -> dict:
+        windows = Windows(row, min_words, shingle)
+        hashes = windows.candidates(row.shingles)
+        return ask_holders(hashes, windows.docs, buckets)
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc, text, marks in zip(batch["doc_id"], batch["text"], batch["marks"]):
-                words = (word_hashes(text) >> np.uint64(32)).astype("<u4") | np.uint32(1)
-                padded = np.concatenate([np.zeros(before, "<u4"), words, np.zeros(min_words, "<u4")])
-                yield pd.DataFrame({
-                    "doc_id": doc, "at": [m["at"] for m in marks], "part": [m["part"] for m in marks],
-                    "words": [padded[m["at"]:m["at"] + before + min_words].tobytes() for m in marks]})
-
-    placed = store(texts.join(wanted, "doc_id").mapInPandas(
-        surroundings, "doc_id long, at int, part long, words binary"), "surroundings")
-    tasks = max(1, placed.count() // group_rows)
-
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        words = np.frombuffer(b"".join(rows["words"]), "<u4").reshape(len(rows), -1)
-        right, left = words[:, before:], words[:, :before][:, ::-1]
-        doc, at, part = (rows[c].to_numpy() for c in ("doc_id", "at", "part"))
-        found = []
-        for first, second in ((right, left), (left, right)):
-            text = np.ascontiguousarray(np.hstack([first, second]).astype(">u4")).view(f"V{4 * words.shape[1]}").ravel()
-            order = np.array(sorted(range(len(rows)), key=lambda i: (part[i], text[i].tobytes(), doc[i])), np.int64)
-            for gap in (1, 2, 3, 4):
-                i, j = order[:-gap], order[gap:]
-                same = (part[i] == part[j]) & (doc[i] != doc[j])
-                i, j = i[same], j[same]
-                ahead, behind = common(right[i], right[j]), common(left[i], left[j])
-                long = ahead + behind >= min_words
-                for own, other in ((i[long], j[long]), (j[long], i[long])):
-                    found.append(pd.DataFrame({
-                        "doc_id": doc[own], "start": at[own] - behind[long], "end": at[own] + ahead[long],
-                        "other_doc_id": doc[other]}))
-        return pd.concat(found)
-
-    matches = placed.withColumn("task", F.pmod(F.xxhash64("part"), F.lit(tasks))).groupBy("task").applyInPandas(
-        compare, "doc_id long, start int, end int, other_doc_id long")
-    spans = matches.groupBy("doc_id", "start", "end").agg(F.min("other_doc_id").alias("other_doc_id"))
-    in_order = W.partitionBy("doc_id").orderBy("start", "end")
-    reached = F.max("end").over(in_order.rowsBetween(W.unboundedPreceding, -1))
-    merged = spans.withColumn("new", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int")).withColumn(
-        "passage", F.sum("new").over(in_order))
-    return merged.groupBy("doc_id", "passage").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.min("other_doc_id").alias("other_doc_id")).drop("passage")
+            for row in batch.itertuples():
+                windows = Windows(row, min_words, shingle)
+                hashes = windows.candidates(row.shingles)
+                yield passages(windows, hashes, row.windows)
+
+    near, _ = answered(chunks, ask_shingles, question, find_holders, reply, buckets, "shingles")
+    held, _ = answered(near, ask_windows, question, find_holders, reply, buckets, "windows")
+    return held.mapInPandas(find, "doc_id long, start int, end int, other_doc_id long").distinct()

@@ -121,6 +121,15 @@ def test_repeated_passages(docs):
     assert {d for d, _, _ in found} == {1, 2, 3, 7, 8}
 
 
+def test_pairs_behind_a_frequent_opening(spark):
+    """Made-up texts: all hold the same 45 words, and each shares the 12 words after them with one other text alone."""
+    opening = prose(50, 45)
+    rows = [(k, f"own before {k} {opening} {prose(k // 2, 12)} {k} own after") for k in range(24_000)]
+    found = {(r.doc_id, r.start, r.end, r.other_doc_id) for r in repeated_passages(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert len(found) == 24_000 and found == {(k, 3, 60, k ^ 1) for k in range(24_000)}
+
+
 def test_packing_round_trip(docs, texts):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
