@@ -130,6 +130,17 @@ def test_pairs_behind_a_frequent_opening(spark):
     assert len(found) == 24_000 and found == {(k, 3, 60, k ^ 1) for k in range(24_000)}
 
 
+def test_copies_among_many_of_one_document(spark):
+    """A made-up notice stands in one text hundreds of times, and once in another."""
+    notice = prose(60, 55)
+    rows = [(1, " ".join(f"{prose(3000 + k, 7)} {k} {notice}" for k in range(300))), (2, f"{prose(61, 30)} {notice} {prose(62, 30)}")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    expected = {(2, 30, 85)} | {(1, 63 * k + 8, 63 * k + 63) for k in range(300)}
+    for options in ({}, {"bucket_words": 500}):
+        found = {(r.doc_id, r.start, r.end) for r in repeated_passages(frame, **options).collect()}
+        assert len(found) == 301 and found == expected
+
+
 def test_packing_round_trip(docs, texts):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
