@@ -101,26 +101,28 @@ class Windows:
 
 
 def passages(windows: Windows, hashes: np.ndarray, answers) -> pd.DataFrame:
-    """The runs of windows that other documents also hold."""
+    """The runs of windows that have the same smallest holder and the same smallest other holder."""
     which = np.unique(hashes, return_inverse=True)[1]
     first, apart = (joined((a[c] for a in answers), "<i8")[0][which] for c in ("first", "apart"))
     shared = apart != 0
     at, start, doc, first, apart = (x[shared] for x in (windows.at, windows.start, windows.docs, first, apart))
     other = np.where(first == doc, first ^ apart, first)
     new = np.ones(len(at), bool)
-    new[1:] = (start[1:] != start[:-1]) | (at[1:] - at[:-1] > windows.width)
+    new[1:] = (at[1:] - at[:-1] > 1) | (doc[1:] != doc[:-1]) | (first[1:] != first[:-1]) | (other[1:] != other[:-1])
     begin, last = np.flatnonzero(new), np.flatnonzero(np.roll(new, -1))
     return pd.DataFrame({
         "doc_id": doc[begin], "start": (at - start)[begin], "end": (at - start)[last] + windows.width,
-        "other_doc_id": np.minimum.reduceat(other, begin) if len(begin) else other})
+        "other_doc_id": other[begin], "class_id": first[begin]})
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50, shingle: int = 10, bucket_words: int = 2_000_000) -> DataFrame:
-    """``doc_id, start, end, other_doc_id``: passages of ``min_words`` or more words that another document also holds.
+    """``doc_id, start, end, other_doc_id, class_id``: passages of ``min_words`` or more words that another document also holds.
 
-    ``start`` and ``end`` count white-space separated words, ``end`` exclusive; A-Z count as lower case; overlapping
-    passages of a document are merged, and ``other_doc_id`` is the smallest id of another document that holds
-    ``min_words`` words of it.  All copies are listed, however many there are and whatever surrounds them.
+    ``start`` and ``end`` count white-space separated words, ``end`` exclusive; A-Z count as lower case.  ``class_id`` is the
+    smallest id of all documents that hold the passage, the same for every copy: who keeps the passages with
+    ``doc_id = class_id`` keeps each in one document.  ``other_doc_id`` is the smallest id apart from the document's own.
+    Where these ids change within a repeated stretch, a new passage begins, which may overlap the one before.
+    All copies are listed, however many there are and whatever surrounds them.
     Null and shorter texts and rows without an id have no passages; rows with the same id are one document.
     """
     ship_code(docs.sparkSession)
@@ -146,4 +148,4 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, shingle: int = 10, b
 
     near, _ = answered(chunks, ask_shingles, question, find_holders, reply, buckets, "shingles")
     held, _ = answered(near, ask_windows, question, find_holders, reply, buckets, "windows")
-    return held.mapInPandas(find, "doc_id long, start int, end int, other_doc_id long").distinct()
+    return held.mapInPandas(find, "doc_id long, start int, end int, other_doc_id long, class_id long").distinct()

@@ -141,6 +141,16 @@ def test_copies_among_many_of_one_document(spark):
         assert len(found) == 301 and found == expected
 
 
+def test_copies_of_a_passage_are_one_class(spark):
+    """Made-up texts: one passage in 400 surroundings, and a text whose halves overlap in what two others hold."""
+    shared, long = prose(70, 60), prose(71, 160).split()
+    rows = [(k, f"{prose(4000 + k, 20)} {k} {shared} {k} {prose(5000 + k, 20)}") for k in range(10, 410)]
+    rows += [(500, " ".join(long[:100])), (501, " ".join(long[60:])), (502, " ".join(long))]
+    found = sorted(tuple(r) for r in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert found == [(k, 21, 81, 11 if k == 10 else 10, 10) for k in range(10, 410)] + [
+        (500, 0, 100, 502, 500), (501, 0, 100, 502, 501), (502, 0, 100, 500, 500), (502, 60, 160, 501, 501)]
+
+
 def test_packing_round_trip(docs, texts):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
