@@ -1,22 +1,23 @@
-"""A bigram language model with Katz backoff, trained on a corpus and applied to every text of it.
+"""A language model with Katz backoff, trained on a corpus and applied to every text of it.
 
 Counts are discounted by Good-Turing; what the discounts free is given to unseen successors in proportion to the
-unigram probabilities, with a weight per context that makes its probabilities add up to one.
+probabilities after a context shorter by a word, with a weight per context that makes its probabilities add up to one.
 
 The corpus is kept as a table of chunks (some million words each, as numbers into the chunk's own word list).  A
-chunk asks once for each distinct word and bigram it holds.  Questions are dealt to tasks by hash, counted there over all
-chunks, and the counts go back to the chunks that asked.  So a bigram that every text holds costs one row entry per
-chunk, no count table has to fit into one place, and all tables are kept in the shared work folder.
+chunk asks once for each distinct word and run of words it holds.  Questions are dealt to tasks by hash, counted there over
+all chunks, and the counts go back to the chunks that asked.  Runs are dealt by all their words, so the successors of a
+frequent word are spread over all tasks; chunks then add up their shares of each context, one entry per chunk and context.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedstatus.llm.chunks import END, Chunk, answered, bucket_edges, joined, packed, read_chunks
+from feedstatus.llm.chunks import END, Chunk, answered, ascending, bucket_edges, joined, packed, packed_ascending, read_chunks
 from feedstatus.llm.tables import store
 from feedstatus.session import ship_code
 
@@ -24,12 +25,26 @@ DISCOUNTED = 5
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def bigrams(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Context, successor (as places in ``words``) and, for every token, which bigram it ends; a text begins after an end."""
-    context = np.roll(chunk.tokens, 1)
-    context[chunk.starts] = np.searchsorted(chunk.words, END)
-    pairs, which = np.unique(context.astype(np.uint64) << np.uint64(32) | chunk.tokens, return_inverse=True)
-    return (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64), which
+def mixed(words: list[np.ndarray]) -> np.ndarray:
+    """One hash per row of several columns of word hashes."""
+    key = np.zeros_like(words[0])
+    for column in words:
+        key = (key ^ column) * MIX
+        key ^= key >> np.uint64(32)
+    return key * MIX
+
+
+class Grams:
+    """The distinct runs of ``order`` words in a chunk, by hash; a text begins after ends.
+
+    ``first`` is a token that ends each run, ``which`` the run that each token ends, ``of`` the context of each run.
+    """
+
+    def __init__(self, chunk: Chunk, order: int):
+        words, place = chunk.words[chunk.tokens], np.arange(len(chunk.tokens)) - np.repeat(chunk.starts, chunk.sizes)
+        before = [np.where(place >= k, np.roll(words, k), END) for k in range(order - 1, 0, -1)]
+        self.keys, self.first, self.which = np.unique(mixed([*before, words]), return_index=True, return_inverse=True)
+        self.contexts, self.of = np.unique(mixed(before)[self.first], return_inverse=True)
 
 
 def ask_words(row, buckets: int) -> dict:
@@ -49,48 +64,59 @@ def count_words(rows: pd.DataFrame) -> pd.DataFrame:
         "known": [int((total > 0).sum())] + [0] * (len(rows) - 1)})
 
 
-def ask_bigrams(row, buckets: int) -> dict:
+def ask_grams(row, buckets: int, order: int) -> dict:
     chunk = Chunk(row)
-    counts = joined((a["counts"] for a in row.unigrams), "<u8")[0]
-    context, successor, which = bigrams(chunk)
-    seen = np.bincount(which[chunk.train], minlength=len(context)).astype("<u4")
-    edges = np.searchsorted(context, bucket_edges(chunk.words, buckets))
-    used, first = np.unique(context, return_index=True)
-    out = {"contexts": [], "runs": [], "high": [], "low": [], "mass": [], "seen": []}
-    for i, j in zip(edges, edges[1:]):
-        a, b = np.searchsorted(first, [i, j])
-        hashes = chunk.words[successor[i:j]]  # 40 bits tell the successors of one context apart
-        out["contexts"].append(packed(chunk.words[used[a:b]]))
-        out["runs"].append(packed(np.diff(np.r_[first[a:b], j]).astype("<u4")))
-        out["high"].append(packed((hashes >> np.uint64(32)).astype("<u4")))
-        out["low"].append(packed((hashes >> np.uint64(24)).astype("u1")))
-        out["mass"].append(packed(counts[successor[i:j]]))
-        out["seen"].append(packed(seen[i:j]))
-    return out
-
-
-def count_bigrams(rows: pd.DataFrame) -> pd.DataFrame:
-    """Training counts of the asked bigrams; per context its successors by count, and their unigram mass."""
-    asked, context_cuts = joined(rows["contexts"], "<u8")
-    contexts, of = np.unique(asked, return_inverse=True)
-    context = np.repeat(of, joined(rows["runs"], "<u4")[0])
-    high, cuts = joined(rows["high"], "<u4")
-    successor = high.astype(np.uint64) << np.uint64(8) | joined(rows["low"], "u1")[0]
-    key = (contexts[context] * MIX ^ successor) * MIX
-    _, first, which = np.unique(key, return_index=True, return_inverse=True)
-    total = np.bincount(which, joined(rows["seen"], "<u4")[0], len(first)).astype("<u8")
-    seen, owner, mass = total > 0, context[first], joined(rows["mass"], "<u8")[0][first]
-    size = len(contexts)
-    facts = np.column_stack([
-        *[np.bincount(owner[total == r], minlength=size) for r in range(1, DISCOUNTED + 1)],
-        np.bincount(owner[total > DISCOUNTED], total[total > DISCOUNTED], size),
-        np.bincount(owner[seen], minlength=size), np.bincount(owner[seen], mass[seen], size)]).astype("<u8")
+    grams = Grams(chunk, order)
+    seen = np.bincount(grams.which[chunk.train], minlength=len(grams.keys)).astype("<u4")
+    edges = bucket_edges(grams.keys, buckets)
+    spans = list(zip(edges, edges[1:]))
+    return {"names": [packed_ascending(grams.keys[i:j]) for i, j in spans], "seen": [packed(seen[i:j]) for i, j in spans]}
+
+
+def count_grams(rows: pd.DataFrame) -> pd.DataFrame:
+    """Training counts of the asked runs, and for each run one chunk that ``owns`` it and adds it to its context's sums."""
+    asked, cuts = joined(rows["names"], "<u8", ascending)
+    _, first, which = np.unique(asked, return_index=True, return_inverse=True)
+    total = np.bincount(which, joined(rows["seen"], "<u4")[0], len(first)).astype("<u4")
+    owns = np.zeros(len(asked), bool)
+    owns[first] = total > 0
     return pd.DataFrame({
-        "counts": [packed(p.astype("<u4")) for p in np.split(total[which], cuts)],
-        "facts": [packed(p.ravel()) for p in np.split(facts[of], context_cuts)],
+        "counts": [packed(p) for p in np.split(total[which], cuts)], "owns": [packed(p) for p in np.split(owns, cuts)],
         **{f"n{r}": [int((total == r).sum())] + [0] * (len(rows) - 1) for r in range(1, DISCOUNTED + 2)}})
 
 
+def discounted(counts: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    return counts * np.where(counts <= DISCOUNTED, factors[np.minimum(counts, DISCOUNTED)], 1.0)
+
+
+def ask_contexts(row, buckets: int, order: int, model: "Model") -> dict:
+    """Per context the count, discounted count and lower-order probability of the successors that this chunk owns."""
+    chunk = Chunk(row)
+    grams, lower = Grams(chunk, order), model.probabilities(chunk, row, order - 1)
+    answers = getattr(row, f"grams{order}")
+    owns = joined((a["owns"] for a in answers), "?")[0]
+    counts = joined((a["counts"] for a in answers), "<u4")[0][owns].astype(np.int64)
+    of, size = grams.of[owns], len(grams.contexts)
+    sums = [np.bincount(of, x, size).astype("<f8") for x in (
+        counts, discounted(counts, model.discounts[order]), lower[grams.first[owns]])]
+    edges = bucket_edges(grams.contexts, buckets)
+    spans = list(zip(edges, edges[1:]))
+    return {"names": [packed_ascending(grams.contexts[i:j]) for i, j in spans]} | {
+        name: [packed(x[i:j]) for i, j in spans] for name, x in zip(("whole", "taken", "mass"), sums)}
+
+
+def weigh_contexts(rows: pd.DataFrame) -> pd.DataFrame:
+    """Per asked context what its counts are divided by, and the weight of its unseen successors."""
+    asked, cuts = joined(rows["names"], "<u8", ascending)
+    contexts, which = np.unique(asked, return_inverse=True)
+    whole, taken, mass = (np.bincount(which, joined(rows[c], "<f8")[0], len(contexts)) for c in ("whole", "taken", "mass"))
+    seen = whole > 0
+    whole += taken >= whole - 1e-9  # a context without discounted successors still leaves room for unseen ones
+    backoff = np.where(seen, (1 - taken / whole) / (1 - mass), 1.0)
+    return pd.DataFrame({
+        "whole": [packed(p) for p in np.split(whole[which], cuts)], "backoff": [packed(p) for p in np.split(backoff[which], cuts)]})
+
+
 def good_turing(n: list[int]) -> np.ndarray:
     """Discount factors for counts 0..DISCOUNTED (entry 0 unused) from the numbers of bigrams seen 1, 2, ... times.
 
@@ -104,39 +130,44 @@ def good_turing(n: list[int]) -> np.ndarray:
     return factors
 
 
-def score_chunk(row, total: int, known: int, discount: np.ndarray) -> pd.DataFrame:
+class Model:
+    """Totals of the training texts and the discounts of each order; all other numbers come with a chunk's answers."""
+
+    def __init__(self, total: int, known: int):
+        self.total, self.known, self.discounts = total, known, {}
+
+    def probabilities(self, chunk: Chunk, row, order: int) -> np.ndarray:
+        """The probability of every token after the ``order - 1`` before it."""
+        count = joined((a["counts"] for a in row.unigrams), "<u8")[0].astype(float)
+        found = ((count + 1) / (self.total + self.known + 1))[chunk.tokens]
+        for n in range(2, order + 1):
+            grams = Grams(chunk, n)
+            counts = joined((a["counts"] for a in getattr(row, f"grams{n}")), "<u4")[0].astype(np.int64)
+            whole, backoff = (joined((a[c] for a in getattr(row, f"contexts{n}")), "<f8")[0][grams.of] for c in ("whole", "backoff"))
+            direct = discounted(counts, self.discounts[n]) / whole
+            found = np.where(counts > 0, direct, backoff * found[grams.first])[grams.which]
+        return found
+
+
+def score_chunk(row, order: int, model: Model) -> pd.DataFrame:
     chunk = Chunk(row)
-    count = joined((a["counts"] for a in row.unigrams), "<u8")[0].astype(float)
-    unigram = (count + 1) / (total + known + 1)
-    context, successor, which = bigrams(chunk)
-    pair = joined((a["counts"] for a in row.bigrams), "<u4")[0].astype(np.int64)
-    used, of = np.unique(context, return_inverse=True)
-    facts = joined((a["facts"] for a in row.bigrams), "<u8")[0].reshape(len(used), -1).astype(float)
-
-    by_count, above, kinds, mass = facts[:, :DISCOUNTED], facts[:, DISCOUNTED], facts[:, -2], facts[:, -1]
-    times = np.arange(1, DISCOUNTED + 1)
-    whole = by_count @ times + above
-    taken = by_count @ (times * discount[1:]) + above
-    whole += taken >= whole - 1e-9  # a context without discounted successors still leaves room for unseen ones
-    with np.errstate(divide="ignore", invalid="ignore"):
-        backoff = np.where(kinds > 0, (1 - taken / whole) / (1 - (mass + kinds) / (total + known + 1)), 1.0)
-        direct = pair * discount[np.minimum(pair, DISCOUNTED) * (pair <= DISCOUNTED)] / whole[of]
-    probability = np.where(pair > 0, direct, backoff[of] * unigram[successor])
+    count = joined((a["counts"] for a in row.unigrams), "<u8")[0]
 
     def sums(values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, chunk.starts)
 
     return pd.DataFrame({
         "doc_id": pd.array(chunk.docs, "Int64"), "held_out": chunk.held, "n_tokens": chunk.sizes.astype(np.int64),
-        "n_known": sums((count > 0)[chunk.tokens].astype(np.int64)), "train_tokens": total,
-        "base_score": sums(np.log10(unigram)[chunk.tokens]), "score": sums(np.log10(probability)[which])})
+        "n_known": sums((count > 0)[chunk.tokens].astype(np.int64)), "train_tokens": model.total,
+        "base_score": sums(np.log10(model.probabilities(chunk, row, 1))),
+        "score": sums(np.log10(model.probabilities(chunk, row, order)))})
 
 
-def katz_scores(docs: DataFrame, held_out: Column, bucket_words: int = 2_000_000) -> DataFrame:
+def katz_scores(docs: DataFrame, held_out: Column, order: int = 2, bucket_words: int = 2_000_000) -> DataFrame:
     """Log10 probabilities of every text under models of the texts that are not ``held_out``.
 
     Columns: ``doc_id, held_out, n_tokens`` (words and one end), ``n_known`` (tokens seen in training), ``train_tokens``,
-    ``base_score`` (unigrams with one added to each count) and ``score`` (Katz backoff).  A-Z count as lower case.  Null and
+    ``base_score`` (unigrams with one added to each count) and ``score`` (Katz backoff from runs of ``order`` words).  A-Z count as lower case.  Null and
     empty texts are an end alone; without training texts all words are unknown; an empty table gives an empty result.
     """
     ship_code(docs.sparkSession)
@@ -145,17 +176,20 @@ def katz_scores(docs: DataFrame, held_out: Column, bucket_words: int = 2_000_000
     buckets = max(1, int((tokens or 0) // bucket_words))
     counted, words = answered(
         chunks, ask_words, "words binary, seen binary", count_words, "counts binary, known long", buckets, "unigrams")
-    paired, bigrams = answered(
-        counted, ask_bigrams, "contexts binary, runs binary, high binary, low binary, mass binary, seen binary",
-        count_bigrams, "counts binary, facts binary, " + ", ".join(f"n{r} long" for r in range(1, DISCOUNTED + 2)),
-        buckets, "bigrams")
-    known = words.agg(F.sum("known")).first()[0] or 0
-    discount = good_turing([x or 0 for x in bigrams.agg(*[F.sum(f"n{r}") for r in range(1, DISCOUNTED + 2)]).first()])
+    model = Model(total, words.agg(F.sum("known")).first()[0] or 0)
+    for n in range(2, order + 1):
+        counted, grams = answered(
+            counted, partial(ask_grams, order=n), "names binary, seen binary", count_grams,
+            "counts binary, owns binary, " + ", ".join(f"n{r} long" for r in range(1, DISCOUNTED + 2)), buckets, f"grams{n}")
+        model.discounts[n] = good_turing([x or 0 for x in grams.agg(*[F.sum(f"n{r}") for r in range(1, DISCOUNTED + 2)]).first()])
+        counted, _ = answered(
+            counted, partial(ask_contexts, order=n, model=model), "names binary, whole binary, taken binary, mass binary",
+            weigh_contexts, "whole binary, backoff binary", buckets, f"contexts{n}")
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                yield score_chunk(row, total, known, discount)
+                yield score_chunk(row, order, model)
 
-    return paired.mapInPandas(
+    return counted.mapInPandas(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

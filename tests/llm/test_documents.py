@@ -5,11 +5,14 @@ import random
 import re
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from feedstatus.llm import katz
+from feedstatus.llm.chunks import END, numbers, packed, word_hashes
 from feedstatus.llm.components import connected_components
 from feedstatus.llm.katz import katz_scores
 from feedstatus.llm.line_dedup import remove_repeated_lines, repeated_lines
@@ -195,6 +198,32 @@ def test_katz_is_a_distribution_and_beats_unigrams(spark):
     assert sum(10**s.score for s in scores if s.doc_id == 1000) < 1
 
 
+def test_successors_of_one_word_are_spread_over_groups():
+    """A made-up chunk in which one word has 20,000 successors."""
+    text = " ".join(f"the w{k}" for k in range(20_000))
+    words, tokens = np.unique(np.append(word_hashes(text.encode()), END), return_inverse=True)
+    row = SimpleNamespace(
+        docs=[1], held=packed(np.array([False])), sizes=packed(np.array([len(tokens)], "<i4")), words=packed(words),
+        tokens=packed(tokens.astype("<u4")))
+    asked = [len(numbers(x, "<u4")) for x in katz.ask_grams(row, 8, order=2)["seen"]]
+    assert sum(asked) == 40_001 and max(asked) < 6_000
+
+
+def test_katz_order_three(spark):
+    """Made-up texts in which a word follows from the two before it."""
+    r, rows = random.Random(5), []
+    for k in range(300):
+        words = [r.randrange(12), r.randrange(12)]
+        for _ in range(40):
+            words.append((words[-1] * 5 + words[-2] * 7 + r.choice([0, 0, 0, 1])) % 12)
+        rows.append((k, " ".join(f"w{w}" for w in words)))
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    two, three, spread = ({s.doc_id: s.score for s in katz_scores(frame, F.col("doc_id") % 7 == 2, *options).collect()}
+                          for options in ((2,), (3,), (3, 1000)))
+    assert sum(three[k] for k in range(2, 300, 7)) > sum(two[k] for k in range(2, 300, 7)) + 100
+    assert all(abs(three[k] - spread[k]) < 1e-9 for k in three)
+
+
 def test_word_pieces_are_the_greedy_ones(docs, texts):
     pieces = [b" ", b"a", b"b", b"c", b" a", b" ab", b"abcab", b"bca", b"cab", b" abcb"]
     counter, r = PieceCounter(pieces), random.Random(3)
