@@ -163,7 +163,7 @@ def score_chunk(row, order: int, model: Model) -> pd.DataFrame:
         "score": sums(np.log10(model.probabilities(chunk, row, order)))})
 
 
-def katz_scores(docs: DataFrame, held_out: Column, order: int = 2, bucket_words: int = 2_000_000) -> DataFrame:
+def katz_scores(docs: DataFrame, held_out: Column, order: int = 3, bucket_words: int = 2_000_000) -> DataFrame:
     """Log10 probabilities of every text under models of the texts that are not ``held_out``.
 
     Columns: ``doc_id, held_out, n_tokens`` (words and one end), ``n_known`` (tokens seen in training), ``train_tokens``,
