@@ -22,23 +22,19 @@ SYMBOLS = "[#*$%&|<>]"
 def repeated_window_words(word_list: Column, width: int = 3) -> Column:
     """How many words lie in windows of ``width`` words that occur twice or more in the list.
 
-    A window's hash, with its position in the lowest bits, is one number; after sorting, equal windows are
-    neighbours.  The cost stays near-linear for very long texts.
+    Windows are sorted by their whole hash and their position, so equal ones are neighbours.  The cost stays
+    near-linear for very long texts.
     """
 
     def count(w: Column) -> Column:
-        return let(F.ceil(F.log2(F.size(w))).cast("int"), lambda bits: let(F.sort_array(F.transform(
+        return let(F.sort_array(F.transform(
             F.sequence(F.lit(0), F.size(w) - width),
-            lambda i: F.call_function("shiftleft", F.xxhash64(*[F.get(w, i + k) for k in range(width)]), bits)
-            .bitwiseOR(i.cast("long")))), lambda keys: repeated(keys, bits)))
+            lambda i: F.struct(F.xxhash64(*[F.get(w, i + k) for k in range(width)]).alias("hash"), i.alias("at")))), repeated)
 
-    def repeated(keys: Column, bits: Column) -> Column:
-        def same(x: Column, y: Column) -> Column:
-            return F.call_function("shiftrightunsigned", x.bitwiseXOR(y), bits) == 0
-
-        twice = F.filter(keys, lambda x, i: same(x, F.get(keys, i + 1)) | same(x, F.get(keys, i - 1)))
-        mask = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
-        return let(F.sort_array(F.transform(twice, lambda x: x.bitwiseAND(mask))), covered)
+    def repeated(keys: Column) -> Column:
+        twice = F.filter(keys, lambda x, i: (
+            x["hash"] == F.get(keys, i + 1)["hash"]) | (x["hash"] == F.get(keys, i - 1)["hash"]))
+        return let(F.sort_array(F.transform(twice, lambda x: x["at"])), covered)
 
     def covered(starts: Column) -> Column:
         own = F.transform(

@@ -81,6 +81,13 @@ def test_quality_measures(docs, texts):
     assert found == expected
 
 
+def test_windows_of_a_long_text_are_told_apart(spark):
+    """A made-up text without repeats; its first and last window have hashes that agree in the lowest 44 bits."""
+    text = " ".join(["a b x1235117", *(f"w{k}" for k in range(600_000)), "a b x6033564"])
+    frame = spark.createDataFrame([(1, text, "h")], "doc_id long, text string, source string")
+    assert assess_documents(frame).first().n_repeat_words == 0
+
+
 def test_frequent_lines_go_but_one_document_keeps_them(spark):
     banner = "Accept all cookies to continue"
     rows = [(k, banner + "\n" + prose(k, 60), "h") for k in range(30)] + [(99, "\n".join([banner] * 12 + [prose(99, 8)]), "h")]
