@@ -14,6 +14,7 @@ from feedstatus.llm.packing import pack_documents
 from feedstatus.llm.quality_rules import assess_documents
 from feedstatus.llm.repeats import repeated_passages
 from feedstatus.llm.simhash import near_duplicate_groups
+from feedstatus.llm.toxicity import toxicity_scores
 from feedstatus.llm.wordpieces import count_pieces
 
 
@@ -74,3 +75,9 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
 def word_piece_counts(spark: SparkSession, root: str) -> DataFrame:
     """Words and greedy word pieces of every document."""
     return count_pieces(documents(spark, root))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is toxic; a fifth of them, chosen by a checksum of the id, is held out of training."""
+    labels = spark.read.parquet(f"{root}/labels.parquet")
+    return toxicity_scores(documents(spark, root), labels, F.crc32(F.col("doc_id").cast("string")) % 5 == 0)
