@@ -26,4 +26,7 @@ FEED_SUBJECT = "Item Feed Adds/Updates"
 CURRENT_CONFIG_ID = 102
 PREVIOUS_CONFIG_ID = 101
 
+# Name under which successive versions of the stores' routing are saved.
+ROUTING_CONFIG = "stores"
+
 PREFIXES = DEFAULT_ALLOWED_PREFIXES
