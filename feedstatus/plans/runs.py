@@ -25,21 +25,23 @@ from feedstatus.operators.joins import is_small
 from feedstatus.operators.ordering import number_within
 from feedstatus.operators.report import REPORT_TAIL, build_report, check_feed_columns, report_rows
 from feedstatus.plans import mail as MP
-from feedstatus.plans.routing import report_order
+from feedstatus.plans.routing import report_order, route_report
 from feedstatus.plans.settings import (
     CURRENT_CONFIG_ID,
     MAIL_RUN_DATE,
     NEXT_RUN_DATE,
     PREFIXES,
+    RECALLED_FILES,
     TABLE_RUN_DATE,
+    TABLE_STATUS_DATE,
     YEAR_END,
     YEAR_START,
 )
 from feedstatus.schemas import DROPPED_COLUMNS
-from feedstatus.session import fresh_dir, materialize, source_key, work_dir
+from feedstatus.session import fresh_dir, materialize, new_version, source_key, work_dir
 from feedstatus.sinks.landing import land_attachments
 from feedstatus.sinks.tables import replace_partitions, replace_table
-from feedstatus.sinks.workbooks import export_store_workbooks
+from feedstatus.sinks.workbooks import WorkbookFolder
 from feedstatus.sources.routes import enabled_routes, enabled_stores
 from feedstatus.sources.tables import catalog_table, feed_table, history_table, read_table
 from feedstatus.sources.workbooks import scan_feed_workbooks
@@ -93,7 +95,7 @@ def run_table_feed(spark: SparkSession, root: str, run_date: dt.date, out: str)
     configs = read_table(spark, root, "route_configs")
     routed = replace_table(table_routed(spark, root, run_date), f"{out}/routed", ["store_name"])
     numbered = number_within(routed, "store_name", report_order())
-    manifest = export_store_workbooks(numbered, f"{out}/workbooks/{run_date.isoformat()}", status)
+    manifest = WorkbookFolder(f"{out}/workbooks/{run_date.isoformat()}").write(numbered, status)
     workbooks = replace_table(manifest, f"{out}/workbook_manifest")
     feed = window_rows(feed_table(spark, root), run_date)
     outbox = RT.compose_outbox(enabled_stores(configs, CURRENT_CONFIG_ID), routed, status, feed)
@@ -276,6 +278,38 @@ def store_vendor_volume(spark: SparkSession, root: str) -> DataFrame:
         F.sum("rows").alias("rows"), F.countDistinct("item_number").alias("distinct_items"))
 
 
+# ---------------------------------------------------------------- recalls
+
+
+def rerun_without_recalled(routed: DataFrame, recalled: Column, status_date: dt.date, out: str) -> DataFrame:
+    """Export a report, then export it again without the recalled rows, and return per store what that changed.
+
+    The rerun goes to the same folder, which then holds exactly its files, and replaces the routed table at ``<out>/routed``.
+    Columns: ``store_name, rows_before, rows_after, retracted_items`` (item numbers the store got only in the first run) and ``outcome``.
+    """
+    first = materialize(routed.withColumn("recalled", F.coalesce(recalled, F.lit(False))), "first_run")
+    kept = first.filter("NOT recalled")
+    folder = WorkbookFolder(f"{out}/workbooks")
+    for run in (first, kept):
+        table = replace_table(run.drop("recalled"), f"{out}/routed", ["store_name"])
+        replace_table(folder.write(number_within(table, "store_name", report_order()), status_date), f"{out}/workbook_manifest")
+    items = first.groupBy("store_name", "item_number").agg(
+        F.count(F.lit(1)).alias("before"), F.count_if(~F.col("recalled")).alias("after"))
+    stores = items.groupBy("store_name").agg(
+        F.sum("before").alias("rows_before"), F.sum("after").alias("rows_after"), F.count_if(F.col("after") == 0).alias("retracted_items"))
+    outcome = F.when(F.col("rows_after") == 0, "removed").when(F.col("rows_after") == F.col("rows_before"), "unchanged")
+    return stores.withColumn("outcome", outcome.otherwise("rewritten"))
+
+
+def recalled_delivery_rerun(spark: SparkSession, root: str) -> DataFrame:
+    """Rerun the report over the whole feed without the deliveries of the vendors that recalled theirs."""
+    recalled = F.lit(False)
+    for vendor in RECALLED_FILES:
+        recalled = recalled | F.col("file_name").startswith(vendor)
+    return rerun_without_recalled(
+        route_report(spark, root), recalled, TABLE_STATUS_DATE, work_dir(spark, "recalled_delivery_rerun", source_key(root)))
+
+
 # ---------------------------------------------------------- current status
 
 
@@ -353,7 +387,7 @@ def daily_change_run(spark: SparkSession, root: str, run_date: dt.date = MAIL_RU
     out = work_dir(spark, "daily_change_run", source_key(root))
     configs = read_table(spark, root, "route_configs")
     files = materialize(MP.extracted(spark, root, status), "mail_files")
-    replace_table(land_attachments(files, f"{out}/landing/files"), f"{out}/landing/manifest")
+    replace_table(land_attachments(files, new_version(f"{out}/landing/files")), f"{out}/landing/manifest")
     feed = scan_feed_workbooks(files, rejected_path=f"{out}/rejected_files")
     report = report_rows(feed, history_table(spark, root), catalog_table(spark, root), status, PREFIXES)
     report = report.join(files.select("message_id", "part_pos", "received_at"), ["message_id", "part_pos"])
@@ -365,7 +399,7 @@ def daily_change_run(spark: SparkSession, root: str, run_date: dt.date = MAIL_RU
         F.col("part_pos").asc(), F.col("row_pos").asc(), F.col("status").asc_nulls_first(),
     ]
     numbered = number_within(routed, "store_name", order)
-    manifest = export_store_workbooks(numbered, f"{out}/workbooks/{run_date.isoformat()}", status)
+    manifest = WorkbookFolder(f"{out}/workbooks/{run_date.isoformat()}").write(numbered, status)
     replace_table(manifest, f"{out}/workbook_manifest")
     # Mail goes out whenever an attachment passed, even if none of them held sheet rows.
     outbox = RT.compose_outbox(enabled_stores(configs, CURRENT_CONFIG_ID), routed, status, files)

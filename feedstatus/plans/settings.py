@@ -30,3 +30,6 @@ PREVIOUS_CONFIG_ID = 101
 ROUTING_CONFIG = "stores"
 
 PREFIXES = DEFAULT_ALLOWED_PREFIXES
+
+# How the file names of the vendors begin whose deliveries were recalled.
+RECALLED_FILES = ("dunmore_", "fallowmere_")

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedstatus.plans.settings import FEED_SUBJECT, PREFIXES, YEAR_START
 from feedstatus.session import source_key, work_dir
-from feedstatus.sources.tables import catalog_table, check_stored_columns, history_table, read_table, stream_table, table_path
+from feedstatus.sources.tables import catalog_table, check_stored_columns, feed_table, history_table, read_table, stream_table, table_path
 from feedstatus.schemas import FEED_COLUMNS
 from feedstatus.streaming import intake as S
+from feedstatus.streaming.live_counts import live_status_counts
 
 TABLE_ROW_SCHEMA = (
     "file_name string, row_pos bigint, loaded_at timestamp_ntz, prefix string, status_date date, "
@@ -66,3 +67,10 @@ def streaming_attachment_landing(spark: SparkSession, root: str, bytes_per_batch
     stream = stream_table(spark, root, "mail_messages", max_bytes_per_trigger=bytes_per_batch)
     S.attachment_intake(stream, read_table(spark, root, "mail_attachments"), work, YEAR_START, FEED_SUBJECT)
     return S.read_batches(spark, f"{work}/manifest", MANIFEST_SCHEMA, _names(MANIFEST_SCHEMA))
+
+
+def live_item_status_counts(spark: SparkSession, root: str, bytes_per_batch: int = 4_000_000_000) -> DataFrame:
+    """Feed items per prefix and status, kept current while history actions arrive."""
+    work = work_dir(spark, "live_item_status_counts", source_key(root))
+    stream = stream_table(spark, root, "item_actions", max_bytes_per_trigger=bytes_per_batch)
+    return live_status_counts(stream, feed_table(spark, root), catalog_table(spark, root), work, PREFIXES)

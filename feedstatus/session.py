@@ -73,6 +73,18 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
     return work_dir(spark, *parts, uuid.uuid4().hex)
 
 
+def new_version(path: str) -> str:
+    """A new folder name under ``path`` for raw files, which a manifest points to; a rerun never mixes with earlier files."""
+    return f"{path.rstrip('/')}/{uuid.uuid4().hex}"
+
+
+def make_dir(spark: SparkSession, path: str) -> str:
+    """Create the folder ``path`` unless it is there, so that readers find it even when nothing lands in it."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+    return path
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -17,6 +17,7 @@ import io
 import math
 import re
 import zipfile
+from collections.abc import Iterator
 from xml.sax.saxutils import escape
 
 import pandas as pd
@@ -25,14 +26,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedstatus.schemas import REPORT_COLUMNS, REPORT_HEADERS
-from feedstatus.session import ship_code
-from feedstatus.sinks.files import put_bytes, safe_name
+from feedstatus.session import materialize, new_version, ship_code
+from feedstatus.sinks.files import put_bytes, remove_file, safe_name
 
 SHEET_ROW_LIMIT = 1_048_576
 MAX_DATA_ROWS = SHEET_ROW_LIMIT - 1
 REPORT_SHEET = "Item_Add_Update"
 _EXCEL_EPOCH = dt.date(1899, 12, 30)
-_BAD_XML = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]")
+# Characters that XML cannot carry, and the carriage return, which XML readers turn into a line feed.
+_BAD_XML = re.compile("[\x00-\x08\x0b-\x1f\ufffe\uffff]")
 _ESCAPE_LIKE = re.compile("_x[0-9A-Fa-f]{4}_")
 
 _CONTENT_TYPES = (
@@ -191,3 +193,32 @@ def export_store_workbooks(
                               "file_name": name, "path": path}])
 
     return grouped.groupBy("store_name", "file_seq").applyInPandas(write_group, MANIFEST_SCHEMA)
+
+
+class WorkbookFolder:
+    """A new folder under ``parent`` that always holds exactly the workbooks written last.
+
+    Every run gets a folder of its own, so readers of an earlier run's manifest still find its files, and a store that has no rows
+    any more has no file in the new one.
+    """
+
+    def __init__(self, parent: str):
+        self.path = new_version(parent)
+        self.manifest: DataFrame | None = None
+
+    def write(self, numbered: DataFrame, status_date: dt.date) -> DataFrame:
+        """Write the workbooks of ``numbered`` (see :func:`export_store_workbooks`) and return their manifest.
+
+        Files that an earlier ``write`` of this object made and this one does not are removed, by tasks.
+        """
+        written = materialize(export_store_workbooks(numbered, self.path, status_date), "workbook_manifest")
+        if self.manifest is not None:
+            def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+                for batch in batches:
+                    for path in batch["path"]:
+                        remove_file(path)
+                    yield batch
+
+            self.manifest.join(written, "path", "left_anti").select("path").mapInPandas(remove, "path string").count()
+        self.manifest = written
+        return written
