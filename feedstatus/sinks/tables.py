@@ -19,13 +19,17 @@ def clustered(df: DataFrame, partition_by: list[str]) -> DataFrame:
     return df.repartition(n, *[F.col(c) for c in partition_by], F.pmod(spread, F.lit(max(1, n // 8))))
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+def replace_table(
+    df: DataFrame, path: str, partition_by: list[str] | None = None, partitioned_as_dealt: list[str] | None = None,
+) -> DataFrame:
     """Write ``df`` as the whole content of the table at ``path`` and return the table.
 
     Everything an earlier write left there is replaced, including partitions the
-    new data no longer has.
+    new data no longer has.  ``partitioned_as_dealt`` names the partition columns of rows
+    that already lie in the right tasks and order.
     """
     source = clustered(df, partition_by) if partition_by else df
+    partition_by = partition_by or partitioned_as_dealt
     writer = source.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
