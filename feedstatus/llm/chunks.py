@@ -14,7 +14,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedstatus.llm.tables import store
+from feedstatus.llm.tables import Stored
 
 END = np.uint64(1)
 CHUNK_BYTES = 8_000_000
@@ -91,8 +91,8 @@ class Chunk:
         self.train = np.repeat(~self.held, self.sizes)
 
 
-def answered(chunks: DataFrame, questions: Callable, schema: str, answer: Callable, reply: str, buckets: int, name: str):
-    """``chunks`` with ``answers``, the replies to its questions in order of bucket, and the stored replies."""
+def replies_to(chunks: DataFrame, questions: Callable, schema: str, answer: Callable, reply: str, buckets: int, name: str) -> Stored:
+    """The stored replies to the questions of all chunks, one row per chunk and bucket."""
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -100,8 +100,18 @@ def answered(chunks: DataFrame, questions: Callable, schema: str, answer: Callab
                 asked = pd.DataFrame(questions(row, buckets))
                 yield asked.assign(chunk=row.chunk, bucket=np.arange(buckets))
 
-    replies = store(chunks.mapInPandas(ask, f"chunk long, bucket int, {schema}").groupBy("bucket").applyInPandas(
+    return Stored(chunks.mapInPandas(ask, f"chunk long, bucket int, {schema}").groupBy("bucket").applyInPandas(
         lambda rows: answer(rows).assign(chunk=rows["chunk"], bucket=rows["bucket"]), f"chunk long, bucket int, {reply}"), name)
-    fields = [c.split()[0] for c in reply.split(", ") if c.endswith("binary")]
+
+
+def with_replies(chunks: DataFrame, replies: DataFrame, name: str) -> DataFrame:
+    """``chunks`` with the replies to each one, in order of bucket, as column ``name``."""
+    fields = [f.name for f in replies.schema if f.dataType.typeName() == "binary"]
     per_chunk = replies.groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("bucket", *fields))).alias(name))
-    return chunks.join(per_chunk, "chunk"), replies
+    return chunks.join(per_chunk, "chunk")
+
+
+def answered(chunks: DataFrame, questions: Callable, schema: str, answer: Callable, reply: str, buckets: int, name: str):
+    """``chunks`` with ``answers``, the replies to its questions in order of bucket, and the stored replies."""
+    replies = replies_to(chunks, questions, schema, answer, reply, buckets, name).df
+    return with_replies(chunks, replies, name), replies

@@ -9,7 +9,7 @@ all chunks, and the counts go back to the chunks that asked.  Runs are dealt by
 frequent word are spread over all tasks; chunks then add up their shares of each context, one entry per chunk and context.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -17,11 +17,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedstatus.llm.chunks import END, Chunk, answered, ascending, bucket_edges, joined, packed, packed_ascending, read_chunks
-from feedstatus.llm.tables import store
+from feedstatus.llm.chunks import (
+    CHUNK, END, Chunk, ascending, bucket_edges, joined, numbers, packed, packed_ascending, read_chunks, replies_to, with_replies)
+from feedstatus.llm.tables import Stored
 from feedstatus.session import ship_code
 
 DISCOUNTED = 5
+OF_CHUNK = [c.split()[0] for c in CHUNK.split(", ")]
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -92,10 +94,9 @@ def discounted(counts: np.ndarray, factors: np.ndarray) -> np.ndarray:
 def ask_contexts(row, buckets: int, order: int, model: "Model") -> dict:
     """Per context the count, discounted count and lower-order probability of the successors that this chunk owns."""
     chunk = Chunk(row)
-    grams, lower = Grams(chunk, order), model.probabilities(chunk, row, order - 1)
-    answers = getattr(row, f"grams{order}")
-    owns = joined((a["owns"] for a in answers), "?")[0]
-    counts = joined((a["counts"] for a in answers), "<u4")[0][owns].astype(np.int64)
+    grams, lower = Grams(chunk, order), token_values(chunk, row.lower, order - 1)
+    owns = joined((a["owns"] for a in row.grams), "?")[0]
+    counts = joined((a["counts"] for a in row.grams), "<u4")[0][owns].astype(np.int64)
     of, size = grams.of[owns], len(grams.contexts)
     sums = [np.bincount(of, x, size).astype("<f8") for x in (
         counts, discounted(counts, model.discounts[order]), lower[grams.first[owns]])]
@@ -136,31 +137,52 @@ class Model:
     def __init__(self, total: int, known: int):
         self.total, self.known, self.discounts = total, known, {}
 
-    def probabilities(self, chunk: Chunk, row, order: int) -> np.ndarray:
-        """The probability of every token after the ``order - 1`` before it."""
-        count = joined((a["counts"] for a in row.unigrams), "<u8")[0].astype(float)
-        found = ((count + 1) / (self.total + self.known + 1))[chunk.tokens]
-        for n in range(2, order + 1):
-            grams = Grams(chunk, n)
-            counts = joined((a["counts"] for a in getattr(row, f"grams{n}")), "<u4")[0].astype(np.int64)
-            whole, backoff = (joined((a[c] for a in getattr(row, f"contexts{n}")), "<f8")[0][grams.of] for c in ("whole", "backoff"))
-            direct = discounted(counts, self.discounts[n]) / whole
-            found = np.where(counts > 0, direct, backoff * found[grams.first])[grams.which]
-        return found
 
+def token_values(chunk: Chunk, values: bytes, order: int) -> np.ndarray:
+    """Probabilities kept per distinct run of ``order`` words, for every token that ends such a run."""
+    return numbers(values, "<f8")[chunk.tokens if order == 1 else Grams(chunk, order).which]
 
-def score_chunk(row, order: int, model: Model) -> pd.DataFrame:
+
+def with_word_probabilities(row, model: Model) -> dict:
+    """What later steps need of the word counts: each word's probability, and per text its score and known words."""
     chunk = Chunk(row)
     count = joined((a["counts"] for a in row.unigrams), "<u8")[0]
+    lower = (count.astype(float) + 1) / (model.total + model.known + 1)
+    known = np.add.reduceat((count > 0)[chunk.tokens].astype("<i8"), chunk.starts)
+    return {"lower": packed(lower), "base": packed(np.add.reduceat(np.log10(lower)[chunk.tokens], chunk.starts)), "known": packed(known)}
+
+
+def run_probabilities(chunk: Chunk, row, order: int, model: Model) -> tuple[np.ndarray, np.ndarray]:
+    """The probability of the last word of each distinct run of ``order`` words, and the run that each token ends."""
+    grams, lower = Grams(chunk, order), token_values(chunk, row.lower, order - 1)
+    counts = joined((a["counts"] for a in row.grams), "<u4")[0].astype(np.int64)
+    whole, backoff = (joined((a[c] for a in row.contexts), "<f8")[0][grams.of] for c in ("whole", "backoff"))
+    return np.where(counts > 0, discounted(counts, model.discounts[order]) / whole, backoff * lower[grams.first]), grams.which
 
-    def sums(values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values, chunk.starts)
 
+def with_run_probabilities(row, order: int, model: Model) -> dict:
+    return {"lower": packed(run_probabilities(Chunk(row), row, order, model)[0]), "base": row.base, "known": row.known}
+
+
+def score_chunk(row, order: int, model: Model) -> pd.DataFrame:
+    chunk, base = Chunk(row), numbers(row.base, "<f8")
+    score = base
+    if order > 1:
+        found, which = run_probabilities(chunk, row, order, model)
+        score = np.add.reduceat(np.log10(found)[which], chunk.starts)
     return pd.DataFrame({
         "doc_id": pd.array(chunk.docs, "Int64"), "held_out": chunk.held, "n_tokens": chunk.sizes.astype(np.int64),
-        "n_known": sums((count > 0)[chunk.tokens].astype(np.int64)), "train_tokens": model.total,
-        "base_score": sums(np.log10(model.probabilities(chunk, row, 1))),
-        "score": sums(np.log10(model.probabilities(chunk, row, order)))})
+        "n_known": numbers(row.known, "<i8"), "train_tokens": model.total, "base_score": base, "score": score})
+
+
+def stored_chunks(counted: DataFrame, learn: Callable) -> Stored:
+    """The chunks with what ``learn`` keeps of the answers, in place of the answers."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                yield pd.DataFrame([{name: getattr(row, name) for name in OF_CHUNK} | learn(row)])
+
+    return Stored(counted.mapInPandas(run, f"{CHUNK}, lower binary, base binary, known binary"), "chunks")
 
 
 def katz_scores(docs: DataFrame, held_out: Column, order: int = 3, bucket_words: int = 2_000_000) -> DataFrame:
@@ -168,23 +190,32 @@ def katz_scores(docs: DataFrame, held_out: Column, order: int = 3, bucket_words:
 
     Columns: ``doc_id, held_out, n_tokens`` (words and one end), ``n_known`` (tokens seen in training), ``train_tokens``,
     ``base_score`` (unigrams with one added to each count) and ``score`` (Katz backoff from runs of ``order`` words).  A-Z count as lower case.  Null and
-    empty texts are an end alone; without training texts all words are unknown; an empty table gives an empty result.
+    empty texts are an end alone; rows with a null or repeated id are texts of their own; without training texts all words are unknown; an empty table gives an empty result.
     """
     ship_code(docs.sparkSession)
-    chunks = store(read_chunks(docs, held_out), "chunks")
-    total, tokens = chunks.agg(F.sum("trained"), F.sum(F.length("tokens") / 4)).first()
+    chunks = Stored(read_chunks(docs, held_out), "chunks")
+    total, tokens = chunks.df.agg(F.sum("trained"), F.sum(F.length("tokens") / 4)).first()
     buckets = max(1, int((tokens or 0) // bucket_words))
-    counted, words = answered(
-        chunks, ask_words, "words binary, seen binary", count_words, "counts binary, known long", buckets, "unigrams")
-    model = Model(total, words.agg(F.sum("known")).first()[0] or 0)
+    words = replies_to(chunks.df, ask_words, "words binary, seen binary", count_words, "counts binary, known long", buckets, "unigrams")
+    model = Model(total, words.df.agg(F.sum("known")).first()[0] or 0)
+    # Each step keeps one probability per distinct run and drops the counts and weights that it came from.
+    known = stored_chunks(with_replies(chunks.df, words.df, "unigrams"), partial(with_word_probabilities, model=model))
+    drop(chunks, words)
+    counted = known.df
     for n in range(2, order + 1):
-        counted, grams = answered(
-            counted, partial(ask_grams, order=n), "names binary, seen binary", count_grams,
-            "counts binary, owns binary, " + ", ".join(f"n{r} long" for r in range(1, DISCOUNTED + 2)), buckets, f"grams{n}")
-        model.discounts[n] = good_turing([x or 0 for x in grams.agg(*[F.sum(f"n{r}") for r in range(1, DISCOUNTED + 2)]).first()])
-        counted, _ = answered(
-            counted, partial(ask_contexts, order=n, model=model), "names binary, whole binary, taken binary, mass binary",
-            weigh_contexts, "whole binary, backoff binary", buckets, f"contexts{n}")
+        grams = replies_to(
+            known.df, partial(ask_grams, order=n), "names binary, seen binary", count_grams,
+            "counts binary, owns binary, " + ", ".join(f"n{r} long" for r in range(1, DISCOUNTED + 2)), buckets, "runs")
+        model.discounts[n] = good_turing([x or 0 for x in grams.df.agg(*[F.sum(f"n{r}") for r in range(1, DISCOUNTED + 2)]).first()])
+        answers = Stored(with_replies(known.df, grams.df, "grams"), "chunks")
+        drop(known, grams)
+        contexts = replies_to(
+            answers.df, partial(ask_contexts, order=n, model=model), "names binary, whole binary, taken binary, mass binary",
+            weigh_contexts, "whole binary, backoff binary", buckets, "contexts")
+        counted = with_replies(answers.df, contexts.df, "contexts")
+        if n < order:
+            known = stored_chunks(counted, partial(with_run_probabilities, order=n, model=model))
+            drop(answers, contexts)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -193,3 +224,8 @@ def katz_scores(docs: DataFrame, held_out: Column, order: int = 3, bucket_words:
 
     return counted.mapInPandas(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+
+
+def drop(*tables: Stored) -> None:
+    for table in tables:
+        table.drop()
