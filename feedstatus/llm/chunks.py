@@ -38,6 +38,18 @@ def numbers(data: bytes, kind: str) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
+def packed_repeats(values: np.ndarray) -> bytes:
+    """64-bit fractions of which many are equal: the distinct ones, and which of them each is."""
+    distinct, which = np.unique(values, return_inverse=True)
+    table = packed(distinct.astype("<f8"))
+    return len(table).to_bytes(4, "little") + table + packed(which.astype("<u4"))
+
+
+def repeats(data: bytes, kind: str = "<f8") -> np.ndarray:
+    end = 4 + int.from_bytes(data[:4], "little")
+    return numbers(data[4:end], kind)[numbers(data[end:], "<u4")]
+
+
 def packed_ascending(values: np.ndarray) -> bytes:
     """Sorted 64-bit numbers as their differences, whose highest bytes are mostly zero."""
     return packed(np.diff(values, prepend=np.uint64(0)))

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedstatus.llm.chunks import (
-    CHUNK, END, Chunk, ascending, bucket_edges, joined, numbers, packed, packed_ascending, read_chunks, replies_to, with_replies)
+    CHUNK, END, Chunk, ascending, bucket_edges, joined, numbers, packed, packed_ascending, packed_repeats, read_chunks, repeats, replies_to,
+    with_replies)
 from feedstatus.llm.tables import Stored
 from feedstatus.session import ship_code
 
@@ -98,24 +99,28 @@ def ask_contexts(row, buckets: int, order: int, model: "Model") -> dict:
     owns = joined((a["owns"] for a in row.grams), "?")[0]
     counts = joined((a["counts"] for a in row.grams), "<u4")[0][owns].astype(np.int64)
     of, size = grams.of[owns], len(grams.contexts)
+    # Few texts are held out, so few contexts have a successor that training never saw.
+    unseen = np.zeros(size, bool)
+    unseen[grams.of[joined((a["counts"] for a in row.grams), "<u4")[0] == 0]] = True
     sums = [np.bincount(of, x, size).astype("<f8") for x in (
         counts, discounted(counts, model.discounts[order]), lower[grams.first[owns]])]
     edges = bucket_edges(grams.contexts, buckets)
     spans = list(zip(edges, edges[1:]))
-    return {"names": [packed_ascending(grams.contexts[i:j]) for i, j in spans]} | {
-        name: [packed(x[i:j]) for i, j in spans] for name, x in zip(("whole", "taken", "mass"), sums)}
+    return {"names": [packed_ascending(grams.contexts[i:j]) for i, j in spans], "unseen": [packed(unseen[i:j]) for i, j in spans]} | {
+        name: [packed_repeats(x[i:j]) for i, j in spans] for name, x in zip(("whole", "taken", "mass"), sums)}
 
 
 def weigh_contexts(rows: pd.DataFrame) -> pd.DataFrame:
-    """Per asked context what its counts are divided by, and the weight of its unseen successors."""
+    """Per asked context what its counts are divided by, and the weight of its unseen successors if the chunk has any."""
     asked, cuts = joined(rows["names"], "<u8", ascending)
     contexts, which = np.unique(asked, return_inverse=True)
-    whole, taken, mass = (np.bincount(which, joined(rows[c], "<f8")[0], len(contexts)) for c in ("whole", "taken", "mass"))
+    whole, taken, mass = (np.bincount(which, joined(rows[c], "<f8", repeats)[0], len(contexts)) for c in ("whole", "taken", "mass"))
     seen = whole > 0
     whole += taken >= whole - 1e-9  # a context without discounted successors still leaves room for unseen ones
     backoff = np.where(seen, (1 - taken / whole) / (1 - mass), 1.0)
+    backoff = np.where(joined(rows["unseen"], "?")[0], backoff[which], 0)
     return pd.DataFrame({
-        "whole": [packed(p) for p in np.split(whole[which], cuts)], "backoff": [packed(p) for p in np.split(backoff[which], cuts)]})
+        "whole": [packed_repeats(p) for p in np.split(whole[which], cuts)], "backoff": [packed_repeats(p) for p in np.split(backoff, cuts)]})
 
 
 def good_turing(n: list[int]) -> np.ndarray:
@@ -140,7 +145,7 @@ class Model:
 
 def token_values(chunk: Chunk, values: bytes, order: int) -> np.ndarray:
     """Probabilities kept per distinct run of ``order`` words, for every token that ends such a run."""
-    return numbers(values, "<f8")[chunk.tokens if order == 1 else Grams(chunk, order).which]
+    return repeats(values)[chunk.tokens if order == 1 else Grams(chunk, order).which]
 
 
 def with_word_probabilities(row, model: Model) -> dict:
@@ -149,19 +154,19 @@ def with_word_probabilities(row, model: Model) -> dict:
     count = joined((a["counts"] for a in row.unigrams), "<u8")[0]
     lower = (count.astype(float) + 1) / (model.total + model.known + 1)
     known = np.add.reduceat((count > 0)[chunk.tokens].astype("<i8"), chunk.starts)
-    return {"lower": packed(lower), "base": packed(np.add.reduceat(np.log10(lower)[chunk.tokens], chunk.starts)), "known": packed(known)}
+    return {"lower": packed_repeats(lower), "base": packed(np.add.reduceat(np.log10(lower)[chunk.tokens], chunk.starts)), "known": packed(known)}
 
 
 def run_probabilities(chunk: Chunk, row, order: int, model: Model) -> tuple[np.ndarray, np.ndarray]:
     """The probability of the last word of each distinct run of ``order`` words, and the run that each token ends."""
     grams, lower = Grams(chunk, order), token_values(chunk, row.lower, order - 1)
     counts = joined((a["counts"] for a in row.grams), "<u4")[0].astype(np.int64)
-    whole, backoff = (joined((a[c] for a in row.contexts), "<f8")[0][grams.of] for c in ("whole", "backoff"))
+    whole, backoff = (joined((a[c] for a in row.contexts), "<f8", repeats)[0][grams.of] for c in ("whole", "backoff"))
     return np.where(counts > 0, discounted(counts, model.discounts[order]) / whole, backoff * lower[grams.first]), grams.which
 
 
 def with_run_probabilities(row, order: int, model: Model) -> dict:
-    return {"lower": packed(run_probabilities(Chunk(row), row, order, model)[0]), "base": row.base, "known": row.known}
+    return {"lower": packed_repeats(run_probabilities(Chunk(row), row, order, model)[0]), "base": row.base, "known": row.known}
 
 
 def score_chunk(row, order: int, model: Model) -> pd.DataFrame:
@@ -210,7 +215,7 @@ def katz_scores(docs: DataFrame, held_out: Column, order: int = 3, bucket_words:
         answers = Stored(with_replies(known.df, grams.df, "grams"), "chunks")
         drop(known, grams)
         contexts = replies_to(
-            answers.df, partial(ask_contexts, order=n, model=model), "names binary, whole binary, taken binary, mass binary",
+            answers.df, partial(ask_contexts, order=n, model=model), "names binary, unseen binary, whole binary, taken binary, mass binary",
             weigh_contexts, "whole binary, backoff binary", buckets, "contexts")
         counted = with_replies(answers.df, contexts.df, "contexts")
         if n < order:
