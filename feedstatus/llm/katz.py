@@ -37,6 +37,13 @@ def mixed(words: list[np.ndarray]) -> np.ndarray:
     return key * MIX
 
 
+def some_place(which: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` things a place where it occurs."""
+    places = np.empty(size, np.int64)
+    places[which] = np.arange(len(which))
+    return places
+
+
 class Grams:
     """The distinct runs of ``order`` words in a chunk, by hash; a text begins after ends.
 
@@ -46,8 +53,14 @@ class Grams:
     def __init__(self, chunk: Chunk, order: int):
         words, place = chunk.words[chunk.tokens], np.arange(len(chunk.tokens)) - np.repeat(chunk.starts, chunk.sizes)
         before = [np.where(place >= k, np.roll(words, k), END) for k in range(order - 1, 0, -1)]
-        self.keys, self.first, self.which = np.unique(mixed([*before, words]), return_index=True, return_inverse=True)
-        self.contexts, self.of = np.unique(mixed(before)[self.first], return_inverse=True)
+        self.before = before
+        self.keys, self.which = np.unique(mixed([*before, words]), return_inverse=True)
+        self.first = some_place(self.which, len(self.keys))
+
+    def by_context(self) -> "Grams":
+        """The same runs with their ``contexts``, which take another sort and which not every step needs."""
+        self.contexts, self.of = np.unique(mixed(self.before)[self.first], return_inverse=True)
+        return self
 
 
 def ask_words(row, buckets: int) -> dict:
@@ -79,7 +92,8 @@ def ask_grams(row, buckets: int, order: int) -> dict:
 def count_grams(rows: pd.DataFrame) -> pd.DataFrame:
     """Training counts of the asked runs, and for each run one chunk that ``owns`` it and adds it to its context's sums."""
     asked, cuts = joined(rows["names"], "<u8", ascending)
-    _, first, which = np.unique(asked, return_index=True, return_inverse=True)
+    runs, which = np.unique(asked, return_inverse=True)
+    first = some_place(which, len(runs))
     total = np.bincount(which, joined(rows["seen"], "<u4")[0], len(first)).astype("<u4")
     owns = np.zeros(len(asked), bool)
     owns[first] = total > 0
@@ -95,7 +109,7 @@ def discounted(counts: np.ndarray, factors: np.ndarray) -> np.ndarray:
 def ask_contexts(row, buckets: int, order: int, model: "Model") -> dict:
     """Per context the count, discounted count and lower-order probability of the successors that this chunk owns."""
     chunk = Chunk(row)
-    grams, lower = Grams(chunk, order), token_values(chunk, row.lower, order - 1)
+    grams, lower = Grams(chunk, order).by_context(), token_values(chunk, row.lower, order - 1)
     owns = joined((a["owns"] for a in row.grams), "?")[0]
     counts = joined((a["counts"] for a in row.grams), "<u4")[0][owns].astype(np.int64)
     of, size = grams.of[owns], len(grams.contexts)
@@ -159,7 +173,7 @@ def with_word_probabilities(row, model: Model) -> dict:
 
 def run_probabilities(chunk: Chunk, row, order: int, model: Model) -> tuple[np.ndarray, np.ndarray]:
     """The probability of the last word of each distinct run of ``order`` words, and the run that each token ends."""
-    grams, lower = Grams(chunk, order), token_values(chunk, row.lower, order - 1)
+    grams, lower = Grams(chunk, order).by_context(), token_values(chunk, row.lower, order - 1)
     counts = joined((a["counts"] for a in row.grams), "<u4")[0].astype(np.int64)
     whole, backoff = (joined((a[c] for a in row.contexts), "<f8", repeats)[0][grams.of] for c in ("whole", "backoff"))
     return np.where(counts > 0, discounted(counts, model.discounts[order]) / whole, backoff * lower[grams.first]), grams.which
