@@ -14,6 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedstatus.llm.chunks import in_pieces
 from feedstatus.llm.tables import store
 from feedstatus.llm.tokens import encoder, vocabulary
 from feedstatus.session import ship_code
@@ -56,7 +57,8 @@ def pack_documents(
     Every id lies in exactly one piece.  A document longer than ``window`` fills sequences of its own and its
     rest is placed like a short document.  ``start`` counts the document's ids before the piece, ``offset`` those
     before it in its sequence, without gaps.  ``token_ids`` holds little-endian unsigned 32-bit ids.  Rows with a null or
-    repeated id are documents like any other; an empty table gives an empty result.
+    repeated id are documents like any other; an empty table gives an empty result.  A special token's string in a text, such
+    as ``<|endoftext|>``, gets that token's id.
     """
     ship_code(docs.sparkSession)
     content = docs.sparkSession.sparkContext.broadcast(vocabulary(tokenizer))
@@ -65,10 +67,10 @@ def pack_documents(
         encode, end = encoder(content.value), np.uint32(end_id).tobytes()
         packer = OpenSequences(window, open_sequences, TaskContext.get().partitionId() << 33)
         held: dict[int, list[tuple]] = {}
-        for batch in batches:
+        for batch in (part for whole in batches for part in in_pieces(whole)):
             rows = []
-            for doc, text in zip(batch["doc_id"], batch["text"]):
-                ids = encode(text) + end
+            for doc, ids in zip(batch["doc_id"], encode(batch["text"])):
+                ids += end
                 total = len(ids) // 4
                 for start in range(0, total, window):
                     length = min(window, total - start)

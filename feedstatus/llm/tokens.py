@@ -2,12 +2,17 @@
 
 import os
 import re
-from array import array
+from collections.abc import Iterable
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 CACHED_WORDS = 800_000
+WORDS_AT_ONCE = 50
 CUT = re.compile(r"(?<=\S) (?=\S)")
+STEM = re.compile(r"(?<=[^\W\d_])(?=[\n.,;:!?*$#%&])")
 
 
 def vocabulary(path: str | None = None) -> str:
@@ -16,67 +21,66 @@ def vocabulary(path: str | None = None) -> str:
         return f.read()
 
 
-class Uneven(Exception):
-    """White space next to the spaces at which a text was cut."""
-
-
-class Words(dict):
-    """Ids (little-endian 32-bit, packed) of words as they follow ``lead``, computed when first asked for.
+class Encoder:
+    """Turns texts into little-endian 32-bit token ids, as the tokenizer gives them for a whole text.
 
-    The vocabulary never merges across a space that stands between two words, a single line feed between two
-    words, or the border of a letter and a full stop or comma, so such parts are looked up on their own.
+    The vocabulary never merges across a single space between two words, nor across the border of a letter and a mark
+    or line feed.  So texts are put together from the ids of their distinct words, and words from those of their parts.
     """
 
-    def __init__(self, tokenizer: Tokenizer, lead: str, inner: "Words | None" = None):
-        super().__init__()
-        self.tokenizer, self.lead, self.inner = tokenizer, lead, self if inner is None else inner
-
-    def encode(self, text: str) -> bytes:
-        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        if not word or word[0].isspace() or word[-1].isspace():
-            raise Uneven
-        head, _, tail = word.partition("\n")
-        if tail and not head[-1].isspace() and not tail[0].isspace():
-            ids = self[head] + self.encode("\n") + self.inner[tail]
-        elif word[-1] in ".," and word[-2:-1].isalpha():
-            ids = self[word[:-1]] + self.inner[word[-1]]
-        else:
-            ids = self.encode(self.lead + word)
-        self[word] = ids
-        return ids
-
-
-class Encoder:
-    """Turns texts into packed token ids.  Special tokens' strings in a text are ordinary text."""
-
     def __init__(self, content: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(content)
-        self.tokenizer.encode_special_tokens = True
-        self.first = Words(self.tokenizer, "")
-        self.later = Words(self.tokenizer, " ", self.first)
-
-    def __call__(self, text: str | None) -> bytes:
-        if not text:
-            return b""
-        if len(self.later) > CACHED_WORDS:
-            self.later.clear()
-            self.first.clear()
-        try:
-            head, *rest = text.split(" ")
-            return self.first[head] + b"".join(map(self.later.__getitem__, rest))
-        except Uneven:
-            head, *rest = CUT.split(text)
-            return self.piece(self.first, head) + b"".join([self.piece(self.later, w) for w in rest])
-
-    @staticmethod
-    def piece(words: Words, text: str) -> bytes:
-        try:
-            return words[text]
-        except Uneven:
-            return words.encode(words.lead + text)
+        self.words: dict[str, bytes] = {}
+        self.stems: dict[str, bytes] = {}
+        self.tails: dict[str, bytes] = {}
+        tokens = self.tokenizer.get_vocab()
+        self.begins_word = np.zeros(max(tokens.values()) + 1, bool)
+        self.begins_word[[number for token, number in tokens.items() if token[0] == "Ġ"]] = True  # how a space is written there
+
+    def encode(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def learn(self, words: list[str]) -> None:
+        """Keep the ids of words as they follow a space."""
+        parts = [STEM.split(w, 1) for w in words]
+        stems = list({part[0] for part in parts}.difference(self.stems))
+        groups = [" " + " ".join(stems[at:at + WORDS_AT_ONCE]) for at in range(0, len(stems), WORDS_AT_ONCE)]
+        ids = np.array([i for e in self.tokenizer.encode_batch_fast(groups, add_special_tokens=False) for i in e.ids], "<u4")
+        edges = np.append(4 * np.flatnonzero(self.begins_word[ids]), 4 * len(ids)).tolist()
+        packed = ids.tobytes()
+        self.stems.update(zip(stems, [packed[i:j] for i, j in zip(edges, edges[1:])], strict=True))
+        for tail in {part[1] for part in parts if len(part) > 1}.difference(self.tails):
+            self.tails[tail] = self.encode(tail)
+        self.words.update(zip(words, [self.stems[p[0]] + self.tails[p[1]] if len(p) > 1 else self.stems[p[0]] for p in parts]))
+
+    def __call__(self, texts: Iterable[str | None]) -> list[bytes]:
+        """The ids of each text; a null text has none."""
+        texts = [text or "" for text in texts]
+        if len(self.words) > CACHED_WORDS:
+            for kept in (self.words, self.stems, self.tails):
+                kept.clear()
+        split = pc.split_pattern(pa.array(texts, pa.string()), " ")
+        words, starts = split.flatten().dictionary_encode(), split.offsets.to_numpy()
+        which, distinct = words.indices.to_numpy().copy(), words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [w for w in distinct if w not in self.words]
+        odd = {w for w in new if not w or w != w.strip()}  # white space beside a space
+        uneven = np.zeros(len(texts), bool)
+        if odd:
+            uneven = np.logical_or.reduceat(np.array([w in odd for w in distinct])[which], starts[:-1])
+        heads = [distinct[k] for k in which[starts[:-1]]]
+        self.learn([w for w in new if w not in odd] if odd else new)
+        which[starts[:-1]] = len(distinct)  # no space before these
+        found = pa.array([self.words.get(w, b"") for w in distinct] + [b""], pa.large_binary()).take(pa.array(which))
+        _, offsets, data = found.buffers()
+        edges, data = np.frombuffer(offsets, "<i8")[starts].tolist(), memoryview(data or b"")
+        return [
+            self.uneven(text) if odd else self.encode(head) + data[i:j]
+            for text, odd, head, i, j in zip(texts, uneven, heads, edges, edges[1:])]
+
+    def uneven(self, text: str) -> bytes:
+        head, *rest = CUT.split(text)
+        return self.encode(head) + b"".join([self.words.get(w) or self.encode(" " + w) for w in rest])
 
 
 ENCODERS: dict[int, Encoder] = {}
