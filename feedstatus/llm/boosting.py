@@ -8,15 +8,16 @@ BINS = 16
 class BoostedTrees:
     """Complete trees of one depth, fitted one after another to the gradient of the logistic loss."""
 
-    def __init__(self, depth: int = 4, trees: int = 60, rate: float = 0.25):
+    def __init__(self, depth: int = 4, trees: int = 100, rate: float = 0.3):
         self.depth, self.trees, self.rate = depth, trees, rate
         self.splits: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
     def fit(self, x: np.ndarray, y: np.ndarray) -> "BoostedTrees":
-        total = np.zeros(len(y))
+        x, which, n = np.unique(x, axis=0, return_inverse=True, return_counts=True)  # equal rows count as one with a weight
+        y, total = np.bincount(which.ravel(), y), np.zeros(len(x))
         for _ in range(self.trees):
             p = 1 / (1 + np.exp(-total))
-            tree = self.grow(x, y - p, p * (1 - p))
+            tree = self.grow(x, y - n * p, n * p * (1 - p))
             self.splits.append(tree)
             total += self.apply(tree, x)
         return self

@@ -7,6 +7,7 @@ from the leaves up: a block stays if its own score and the gains below it are to
 
 import random
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -27,6 +28,7 @@ KINDS = [
 ]
 BLOCKS = {"html", "body", *HIDDEN, *(tag for kind in KINDS for tag in kind)}
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "body": {"head"}}
+AROUND_ENDS = {"ul", "ol", "dl", "table"}
 BREAKS = {"br", "hr"}
 TOKENS = [{t for name in names for t in name.split("-")} - {"main", "more", "slot"} for names in JUNK_NAMES.values()]
 GOOD_TOKENS = {"content", "post", "entry", "article", "story", "body", "text", "main"}
@@ -47,12 +49,13 @@ class Block:
 
 
 class Page(HTMLParser):
-    """The visible text of a page in pieces, each with the block that it lies in.  Bad nesting is tolerated."""
+    """The visible text of a page in pieces, each with the block that it lies in.  Bad nesting is tolerated, at a cost linear in the page."""
 
     def __init__(self, html: str | None):
         super().__init__(convert_charrefs=True)
         self.blocks, self.pieces, self.link = [Block("html", None, [])], [], False
         self.at = self.blocks[0]
+        self.open: dict[str, list[Block]] = defaultdict(list)
         self.hidden = 0
         self.feed(html or "")
         self.close()
@@ -62,17 +65,16 @@ class Page(HTMLParser):
             up = b.parent
             up.chars, up.linked, up.blocks, up.main = up.chars + b.chars, up.linked + b.linked, up.blocks + b.blocks, up.main or b.main
 
-    def leave(self, tags: set[str], within: set[str] = frozenset()) -> None:
-        """Close the innermost open block with one of the tags, unless a block of ``within`` is met first."""
-        b = self.at
-        while b.parent and b.tag not in tags:
-            if b.tag in within:
-                return
-            b = b.parent
-        if b.parent:
-            while self.at is not b.parent:
-                self.hidden -= self.at.tag in HIDDEN
-                self.at = self.at.parent
+    def innermost(self, tags: set[str]) -> int:
+        """Depth of the innermost open block with one of the tags, 0 if there is none."""
+        return max(self.open[tag][-1].depth if self.open[tag] else 0 for tag in tags)
+
+    def leave(self, depth: int) -> None:
+        """Close the open blocks from ``depth`` on."""
+        while self.at.depth >= depth:
+            self.hidden -= self.at.tag in HIDDEN
+            self.open[self.at.tag].pop()
+            self.at = self.at.parent
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "a":
@@ -80,8 +82,14 @@ class Page(HTMLParser):
         elif tag in BREAKS:
             self.pieces.append((self.at, " "))
         elif tag in BLOCKS and tag != "html":
-            self.leave(ENDS.get(tag, {"p"}), {"ul", "ol", "dl", "table"} if tag in ENDS else BLOCKS - {"p"})
+            if tag in ENDS:
+                depth = self.innermost(ENDS[tag])
+                if depth > self.innermost(AROUND_ENDS):
+                    self.leave(depth)
+            elif self.at.tag == "p":
+                self.leave(self.at.depth)
             self.at = Block(tag, self.at, attrs)
+            self.open[tag].append(self.at)
             self.blocks.append(self.at)
             self.hidden += tag in HIDDEN
             self.pieces.append((self.at, " "))
@@ -93,7 +101,8 @@ class Page(HTMLParser):
         if tag == "a":
             self.link = False
         elif tag in BLOCKS:
-            self.leave({tag})
+            if depth := self.innermost({tag}):
+                self.leave(depth)
             self.pieces.append((self.at, " "))
 
     def handle_data(self, data: str) -> None:
@@ -131,7 +140,7 @@ class Page(HTMLParser):
 
 
 @lru_cache(maxsize=4)
-def trained_model(pages: int = 600, seed: int = 1) -> BoostedTrees:
+def trained_model(pages: int = 1200, seed: int = 1) -> BoostedTrees:
     """Trees fitted on ``pages`` made-up pages, a bound that does not depend on the table to extract from."""
     r = random.Random(seed)
     samples = [Page(sample_page(r)) for _ in range(pages)]
@@ -139,7 +148,7 @@ def trained_model(pages: int = 600, seed: int = 1) -> BoostedTrees:
         np.concatenate([p.features() for p in samples]), np.array([b.main for p in samples for b in p.blocks], float))
 
 
-def extract_main_text(pages: DataFrame, training_pages: int = 600) -> DataFrame:
+def extract_main_text(pages: DataFrame, training_pages: int = 1200) -> DataFrame:
     """``page_id, url, text``: the main text of every page, white space collapsed, character references decoded.
 
     Null and empty pages, and pages without main text, give an empty text.  Pages are read whole.

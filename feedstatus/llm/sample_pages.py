@@ -1,11 +1,13 @@
 """Made-up web pages whose main text is known, to train the main-text classifier on.
 
 Pages mix common layouts: the article in an <article>, <main> or plain <div>, and around or inside it menus, headers, footers,
-sidebars, notices, adverts, forms, share bars and reader comments, with usual or with no telling attributes.
+sidebars, notices, adverts, forms, share bars and reader comments, with usual or with no telling attributes.  Tables, lists of
+links, folded sections and figures occur in the main text as well as outside it.
 Nodes of the main text carry the attribute ``data-main``, which the classifier does not see.
 """
 
 import random
+import re
 
 JUNK_NAMES = {
     "nav": ["nav", "menu", "navbar", "breadcrumb", "main-menu", "pagination"],
@@ -19,6 +21,7 @@ JUNK_NAMES = {
     "comments": ["comments", "comment-list", "discussion", "replies", "responses"],
 }
 MAIN_NAMES = ["content", "post", "entry-content", "article-body", "story", "main", "post-body", "text", ""]
+RICH = ["table", "links", "details", "figure", "section"]
 TAGS = {"nav": "nav", "header": "header", "footer": "footer", "aside": "aside", "form": "form", "comments": "section"}
 
 
@@ -29,6 +32,26 @@ def sample_page(r: random.Random) -> str:
     def links(n: int) -> str:
         return "<ul>" + "".join(f'<li><a href="#">{prose(1, 3)}</a></li>' for _ in range(n)) + "</ul>"
 
+    def item(low: int, high: int) -> str:
+        return f'<a href="#">{prose(low, high)}</a>' if r.random() < 0.4 else prose(low, high)
+
+    def rich(kind: str) -> str:
+        """A table, list of links, folded section, figure or section, as found anywhere on a page."""
+        text = "".join(f"<p>{prose(3, 60)}</p>" for _ in range(r.randint(1, 3)))
+        if kind == "table":
+            rows = ["".join(f"<td>{item(1, 6)}</td>" for _ in range(r.randint(1, 4))) for _ in range(r.randint(1, 6))]
+            head = f"<tr><th>{prose(1, 2)}</th><th>{prose(1, 2)}</th></tr>" * (r.random() < 0.5)
+            body = head + "".join(f"<tr>{row}</tr>" for row in rows)
+            return f"<table>{f'<tbody>{body}</tbody>' if r.random() < 0.5 else body}</table>"
+        if kind == "figure":
+            return f'<figure><img src="x.png"><figcaption>{item(2, 20)}</figcaption></figure>'
+        if kind == "details":
+            return f"<details><summary>{prose(1, 6)}</summary>{text if r.random() < 0.7 else prose(3, 40)}</details>"
+        if kind == "section":
+            inner = text + (rich(r.choice(RICH)) if r.random() < 0.4 else "")
+            return f"<{(t := r.choice(['section', 'div']))}><h{(n := r.randint(2, 4))}>{prose(1, 6)}</h{n}>{inner}</{t}>"
+        return links(r.randint(1, 8))
+
     def junk(kind: str) -> str:
         name = r.choice(JUNK_NAMES[kind])
         telling = TAGS.get(kind)
@@ -46,9 +69,13 @@ def sample_page(r: random.Random) -> str:
                 f'<{(t := r.choice(["div", "li", "article"]))} class="{r.choice(["comment", "reply", "item"])}"><p>{prose(3, 60)}</p></{t}>'
                 for _ in range(r.randint(1, 5))),
         }[kind]()
+        if r.random() < 0.15:
+            body += rich(r.choice(RICH))
         return f"<{tag}{attribute}>{body}</{tag}>"
 
     def main_block() -> str:
+        if r.random() < 0.15:
+            return re.sub(r"<(\w+)", r"<\1 data-main", rich(r.choice(RICH)))
         kind = r.random()
         if kind < 0.75:
             return f"<p data-main>{prose(1, 120)}</p>" if r.random() < 0.8 else f"<p data-main>{prose(3, 9)} <a href='#'>{prose(1, 4)}</a> {prose(3, 60)}</p>"

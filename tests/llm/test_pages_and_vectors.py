@@ -1,6 +1,7 @@
 """Main text of made-up pages with known content, and nearest neighbours against a full comparison."""
 
 import random
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -48,3 +49,32 @@ def test_neighbours(spark):
             assert found.pop(k) == [valid[i] for i in order if i != at][:5]
     assert not found
     assert nearest_neighbours(frame.limit(0), F.lit(True)).count() == 0
+
+
+def test_articles_keep_tables_links_and_folded_parts(spark):
+    """The page is made up for this test."""
+    long = "Some words of the article that go on for a while and then stop."
+    parts = {
+        "table": ("<table><tr><th>Name</th><th>Size</th></tr><tr><td>Alpha</td><td>12</td></tr></table>", "Name Size Alpha 12"),
+        "links": ('<ul><li><a href="/a">First source</a></li><li><a href="/b">Second source</a></li></ul>', "First source Second source"),
+        "details": ("<details><summary>More on this</summary><p>Folded words of the article.</p></details>", "More on this Folded words of the article."),
+        "figure": ('<figure><img src="x.png"><figcaption>A bridge at night</figcaption></figure>', "A bridge at night"),
+        "section": ("<section><h2>Second part</h2><p>Its own words.</p></section>", "Second part Its own words."),
+    }
+    rows = [(k, "u", (
+        f'<body><header><h1>Site</h1></header><nav><ul><li><a href="/">Home</a></li><li><a href="/n">News</a></li></ul></nav><article><h1>Title</h1>'
+        f'<p>{long}</p>{html}<p>{long}</p></article><div class="sidebar"><ul><li><a href="/x">Other story</a></li></ul></div>'
+        "<footer><table><tr><td>Imprint</td></tr></table></footer>")) for k, (html, _) in enumerate(parts.values())]
+    found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {k: f"Title {long} {text} {long}" for k, (_, text) in enumerate(parts.values())}
+
+
+def test_deep_pages_take_linear_time():
+    for html in ("<div></b></section>" * 100_000 + "end", "<li><ul>" + "<div>" * 50_000 + "<li>x</li>" * 50_000):
+        start = time.process_time()
+        page = Page(html)
+        assert len(page.features()) > 100_000 and time.process_time() - start < 60
+
+
+def test_no_pages(spark):
+    assert extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
