@@ -6,7 +6,7 @@ host's documents.  Such lines are removed, and a document that mostly consisted
 Everything is a DataFrame expression.  The only shuffles carry line hashes: distinct documents are
 counted in two steps, so one line that a third of all documents share is spread over many tasks.  At most
 ``lines per document / max_share`` lines of a host can pass the limit, so the list of a
-host's frequent lines stays short whatever its size, and documents are joined with one row per host.
+host's frequent lines stays short whatever its size, and documents are joined with one row per host where they lie.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedstatus.llm.tables import store
 from feedstatus.llm.text import let, lines, trimmed, words
 
 SYMBOLS = "[#*$%&|<>]"
@@ -91,7 +92,8 @@ def assess_documents(
     """
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
     text = F.col("document.text")
-    frequent = frequent_lines(docs, host, min_documents, max_share)
+    # Stored first, so that its size is known when the join is planned: texts are only shuffled if the list is too large to broadcast.
+    frequent = store(frequent_lines(docs, host, min_documents, max_share), "frequent-lines")
     joined = rows.join(frequent, rows["document"][host].eqNullSafe(frequent["host"]), "left").drop("host")
 
     def left(lines_and_keys: Column) -> Column:
