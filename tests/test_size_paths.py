@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
+
+from pyspark.sql import functions as F
 
 from feedstatus.operators import classify as C
 from feedstatus.operators.report import build_report
@@ -10,6 +13,7 @@ from feedstatus.operators.routing import route_report
 from feedstatus.sources.mail import extract_attachments
 from feedstatus.sources.routes import enabled_routes
 from feedstatus.sources.tables import catalog_table, feed_table, history_table, read_table
+from tests import frames
 from tests.compare import spark_rows
 from tests.conftest import data
 
@@ -27,6 +31,20 @@ def test_classification_paths_agree(spark):
         assert spark_rows(job(0)) == spark_rows(job(1_000_000))
 
 
+def test_rows_off_the_allow_list_spread_over_tasks(spark):
+    rows = spark.createDataFrame([(f"ZZ99{i % 5}", i) for i in range(400)] + [(None, i) for i in range(400)], "item_number string, n int")
+    basis = C.status_basis(frames.history(spark, [("AA01", "1", 3, "D")]), frames.catalog(spark, [("AA01 ", None)]))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = C.with_basis(rows, basis).select("item_number", "statuses", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(found) == 800 and all(r.statuses is None for r in found)
+    assert max(Counter(r.task for r in found).values()) < 200
+
+
 def test_routing_and_extraction_paths_agree(spark):
     root = data("odd")
     report = build_report(feed_table(spark, root), history_table(spark, root), catalog_table(spark, root), "2024-06-14")
