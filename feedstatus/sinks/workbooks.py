@@ -1,9 +1,9 @@
 """Write the routed report as one workbook per store, encoded on the executors.
 
 Each store's rows, already numbered in report order, are cut into files of at
-most 1,048,575 data rows (a sheet's row limit less the header), and each file
-is one ``applyInPandas`` group.  The group size is therefore bounded however
-large a store grows; a large store simply gets more files.
+most 1,048,575 data rows (a sheet's row limit less the header).  A file's rows
+reach one task in order and are encoded as they arrive, so a task holds a batch
+of them at a time; a large store simply gets more files.
 
 Text is written as inline strings, never as formulas; dates are date cells
 with a month-first format; characters XML cannot carry are written with the
@@ -16,8 +16,12 @@ import datetime as dt
 import io
 import math
 import re
+import tempfile
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain, groupby
+from operator import itemgetter
+from typing import BinaryIO
 from xml.sax.saxutils import escape
 
 import pandas as pd
@@ -27,7 +31,7 @@ from pyspark.sql import types as T
 
 from feedstatus.schemas import REPORT_COLUMNS, REPORT_HEADERS
 from feedstatus.session import materialize, new_version, ship_code
-from feedstatus.sinks.files import put_bytes, remove_file, safe_name
+from feedstatus.sinks.files import put_file, remove_file, safe_name
 
 SHEET_ROW_LIMIT = 1_048_576
 MAX_DATA_ROWS = SHEET_ROW_LIMIT - 1
@@ -108,14 +112,15 @@ def _cell(ref: str, value) -> str:
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{_xml_text(str(value))}</t></is></c>'
 
 
-def _sheet_chunks(rows: pd.DataFrame, headers: list[str], batch: int = 5000):
+def _sheet_chunks(parts: Iterable[pd.DataFrame], headers: list[str], batch: int = 5000):
     """The sheet XML in pieces of ``batch`` rows, so a full sheet is never one string."""
     letters = [_col_letters(i) for i in range(len(headers))]
     yield ('<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
            '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>')
     yield '<row r="1">' + "".join(_cell(f"{c}1", h) for c, h in zip(letters, headers)) + "</row>"
     piece = []
-    for n, values in enumerate(rows.itertuples(index=False, name=None), start=2):
+    rows = chain.from_iterable(part.itertuples(index=False, name=None) for part in parts)
+    for n, values in enumerate(rows, start=2):
         piece.append(f'<row r="{n}">' + "".join(_cell(f"{c}{n}", v) for c, v in zip(letters, values)) + "</row>")
         if len(piece) >= batch:
             yield "".join(piece)
@@ -123,8 +128,8 @@ def _sheet_chunks(rows: pd.DataFrame, headers: list[str], batch: int = 5000):
     yield "".join(piece) + "</sheetData></worksheet>"
 
 
-def encode_workbook(rows: pd.DataFrame, headers: list[str], sheet: str) -> bytes:
-    """One-sheet workbook: a header row, then ``rows`` in order (columns as given).
+def write_workbook(out: BinaryIO, parts: Iterable[pd.DataFrame], headers: list[str], sheet: str) -> None:
+    """Write a one-sheet workbook to ``out``: a header row, then the rows of all ``parts`` in order (columns as given).
 
     The sheet is streamed into its compressed zip entry piece by piece.
     """
@@ -134,16 +139,21 @@ def encode_workbook(rows: pd.DataFrame, headers: list[str], sheet: str) -> bytes
         'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships">'
         f'<sheets><sheet name="{escape(sheet)}" sheetId="1" r:id="rId1"/></sheets></workbook>'
     )
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
         z.writestr("[Content_Types].xml", _CONTENT_TYPES)
         z.writestr("_rels/.rels", _ROOT_RELS)
         z.writestr("xl/workbook.xml", book)
         z.writestr("xl/_rels/workbook.xml.rels", _BOOK_RELS)
         z.writestr("xl/styles.xml", _STYLES)
         with z.open("xl/worksheets/sheet1.xml", "w", force_zip64=True) as sheet_part:
-            for piece in _sheet_chunks(rows, headers):
+            for piece in _sheet_chunks(parts, headers):
                 sheet_part.write(piece.encode("utf-8"))
+
+
+def encode_workbook(rows: pd.DataFrame, headers: list[str], sheet: str) -> bytes:
+    """The bytes of a one-sheet workbook of ``rows`` (see :func:`write_workbook`)."""
+    buf = io.BytesIO()
+    write_workbook(buf, [rows], headers, sheet)
     return buf.getvalue()
 
 
@@ -182,17 +192,30 @@ def export_store_workbooks(
         "file_seq", (F.floor((F.col("row_num") - 1) / max_rows) + 1).cast("int")
     )
 
-    def write_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("row_num", kind="stable")
-        store, seq = pdf["store_name"].iloc[0], int(pdf["file_seq"].iloc[0])
-        name = workbook_file_name(store, status_date, seq)
-        path = f"{out_dir.rstrip('/')}/{safe_name(store)}/{safe_name(name)}"
-        rows = pdf[REPORT_COLUMNS].astype(object).where(pdf[REPORT_COLUMNS].notna(), None)
-        put_bytes(path, encode_workbook(rows, REPORT_HEADERS, sheet))
-        return pd.DataFrame([{"store_name": store, "file_seq": seq, "row_count": len(pdf),
-                              "file_name": name, "path": path}])
-
-    return grouped.groupBy("store_name", "file_seq").applyInPandas(write_group, MANIFEST_SCHEMA)
+    file_key = ["store_name", "file_seq"]
+
+    def write_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = (part for batch in batches for part in batch.groupby(file_key, sort=False, dropna=False))
+        for (store, seq), file_parts in groupby(parts, key=itemgetter(0)):
+            name = workbook_file_name(store, status_date, int(seq))
+            path = f"{out_dir.rstrip('/')}/{safe_name(store)}/{safe_name(name)}"
+            row_count = 0
+
+            def rows() -> Iterator[pd.DataFrame]:
+                nonlocal row_count
+                for _, part in file_parts:
+                    row_count += len(part)
+                    yield part[REPORT_COLUMNS].astype(object).where(part[REPORT_COLUMNS].notna(), None)
+
+            with tempfile.TemporaryFile() as book:
+                write_workbook(book, rows(), REPORT_HEADERS, sheet)
+                put_file(path, book)
+            yield pd.DataFrame([{"store_name": store, "file_seq": int(seq), "row_count": row_count,
+                                 "file_name": name, "path": path}])
+
+    # All rows of a file lie in one task, one file after the other.
+    placed = grouped.repartition(*file_key).sortWithinPartitions(*file_key, "row_num")
+    return placed.mapInPandas(write_files, MANIFEST_SCHEMA)
 
 
 class WorkbookFolder:
