@@ -85,9 +85,11 @@ class ItemStore:
     def find(self, table: DataFrame, keys: DataFrame) -> DataFrame:
         """The rows of a stored table with one of the ``keys`` (distinct ``match_key``)."""
         wanted = keys.select("match_key").withColumn("bucket", self._bucket())
+        # The folders are chosen by this filter alone, so the join needs only the key.
         touched = [r.bucket for r in wanted.select("bucket").distinct().collect()]  # at most the number of folders
         table = table.filter(F.col("bucket").isin(touched))
-        return table.join(F.broadcast(wanted) if is_small(keys) else wanted, ["bucket", "match_key"], "left_semi")
+        wanted = wanted.select("match_key")
+        return table.join(F.broadcast(wanted) if is_small(keys) else wanted, "match_key", "left_semi")
 
 
 def delivery_briefing(new: DataFrame, earlier: DataFrame, history: DataFrame, catalog: DataFrame) -> DataFrame:
