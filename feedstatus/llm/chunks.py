@@ -29,7 +29,7 @@ def word_hashes(text: bytes | None) -> np.ndarray:
 def packed(values: np.ndarray) -> bytes:
     """An array compressed with the first bytes of all numbers together, then the second ones, and so on."""
     planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T
-    return zstandard.compress(planes.tobytes(), 5)
+    return zstandard.compress(np.ascontiguousarray(planes), 1)
 
 
 def numbers(data: bytes, kind: str) -> np.ndarray:
@@ -38,10 +38,27 @@ def numbers(data: bytes, kind: str) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct 64-bit numbers in order, a place where each occurs, and which of them each value is.
+
+    Sorting numbers is several times faster than sorting places by their numbers, so places are put into the lowest bits
+    and sorted along; a second sort of what is then nearly in order settles the numbers that differ in those bits alone.
+    """
+    bits = np.uint64(len(values).bit_length())
+    order = np.sort(values >> bits << bits | np.arange(len(values), dtype=np.uint64))
+    order = (order & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    order = order[np.argsort(values[order], kind="stable")]
+    ordered, new = values[order], np.ones(len(values), bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    which = np.empty(len(values), np.int64)
+    which[order] = np.cumsum(new) - 1
+    return ordered[new], order[new], which
+
+
 def packed_repeats(values: np.ndarray) -> bytes:
     """64-bit fractions of which many are equal: the distinct ones, and which of them each is."""
-    distinct, which = np.unique(values, return_inverse=True)
-    table = packed(distinct.astype("<f8"))
+    bits, _, which = distinct(values.astype("<f8").view("<u8"))
+    table = packed(bits)
     return len(table).to_bytes(4, "little") + table + packed(which.astype("<u4"))
 
 
@@ -81,7 +98,7 @@ def read_chunks(docs: DataFrame, held_out: Column) -> DataFrame:
         for batch in (part for whole in batches for part in in_pieces(whole)):
             hashes = [np.append(word_hashes(t), END) for t in batch["text"]]
             sizes = np.array([len(h) for h in hashes], "<i4")
-            words, tokens = np.unique(np.concatenate(hashes), return_inverse=True)
+            words, _, tokens = distinct(np.concatenate(hashes))
             held = batch["held"].to_numpy(bool)
             yield pd.DataFrame({
                 "chunk": [batch["row"].iloc[0]], "docs": [[None if pd.isna(d) else int(d) for d in batch["doc_id"]]],

@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedstatus.llm.chunks import (
-    CHUNK, END, Chunk, ascending, bucket_edges, joined, numbers, packed, packed_ascending, packed_repeats, read_chunks, repeats, replies_to,
-    with_replies)
+    CHUNK, END, Chunk, ascending, bucket_edges, distinct, joined, numbers, packed, packed_ascending, packed_repeats, read_chunks, repeats,
+    replies_to, with_replies)
 from feedstatus.llm.tables import Stored
 from feedstatus.session import ship_code
 
@@ -37,30 +37,36 @@ def mixed(words: list[np.ndarray]) -> np.ndarray:
     return key * MIX
 
 
-def some_place(which: np.ndarray, size: int) -> np.ndarray:
-    """For each of ``size`` things a place where it occurs."""
-    places = np.empty(size, np.int64)
-    places[which] = np.arange(len(which))
-    return places
-
-
 class Grams:
     """The distinct runs of ``order`` words in a chunk, by hash; a text begins after ends.
 
-    ``first`` is a token that ends each run, ``which`` the run that each token ends, ``of`` the context of each run.
+    ``first`` is a token that ends each run, ``which`` the run that each token ends.  Single words keep the chunk's numbers.
     """
 
     def __init__(self, chunk: Chunk, order: int):
+        if order == 1:
+            self.keys, self.which = chunk.words, chunk.tokens.astype(np.int64)
+            return
         words, place = chunk.words[chunk.tokens], np.arange(len(chunk.tokens)) - np.repeat(chunk.starts, chunk.sizes)
         before = [np.where(place >= k, np.roll(words, k), END) for k in range(order - 1, 0, -1)]
-        self.before = before
-        self.keys, self.which = np.unique(mixed([*before, words]), return_inverse=True)
-        self.first = some_place(self.which, len(self.keys))
+        self.keys, self.first, self.which = distinct(mixed([*before, words]))
+
+
+class Contexts:
+    """The runs of ``grams`` by what comes before their last word: one of the ``shorter`` runs, which the token before ends.
+
+    ``keys`` are the contexts, ``of`` is the context of each run, ``lower`` the shorter run that each run ends in.
+    """
 
-    def by_context(self) -> "Grams":
-        """The same runs with their ``contexts``, which take another sort and which not every step needs."""
-        self.contexts, self.of = np.unique(mixed(self.before)[self.first], return_inverse=True)
-        return self
+    def __init__(self, chunk: Chunk, grams: Grams, shorter: Grams, order: int):
+        start = END if order == 2 else mixed([np.array([END])] * (order - 1))[0]
+        at = np.searchsorted(shorter.keys, start)
+        missing = at == len(shorter.keys) or shorter.keys[at] != start
+        self.keys = np.insert(shorter.keys, at, start) if missing else shorter.keys
+        before = np.roll(shorter.which, 1)
+        before += missing & (before >= at)
+        before[chunk.starts] = at
+        self.of, self.lower = before[grams.first], shorter.which[grams.first]
 
 
 def ask_words(row, buckets: int) -> dict:
@@ -73,7 +79,7 @@ def ask_words(row, buckets: int) -> dict:
 
 def count_words(rows: pd.DataFrame) -> pd.DataFrame:
     asked, cuts = joined(rows["words"], "<u8")
-    words, which = np.unique(asked, return_inverse=True)
+    words, _, which = distinct(asked)
     total = np.bincount(which, joined(rows["seen"], "<u4")[0], len(words)).astype("<u8")
     return pd.DataFrame({
         "counts": [packed(part) for part in np.split(total[which], cuts)],
@@ -92,8 +98,7 @@ def ask_grams(row, buckets: int, order: int) -> dict:
 def count_grams(rows: pd.DataFrame) -> pd.DataFrame:
     """Training counts of the asked runs, and for each run one chunk that ``owns`` it and adds it to its context's sums."""
     asked, cuts = joined(rows["names"], "<u8", ascending)
-    runs, which = np.unique(asked, return_inverse=True)
-    first = some_place(which, len(runs))
+    _, first, which = distinct(asked)
     total = np.bincount(which, joined(rows["seen"], "<u4")[0], len(first)).astype("<u4")
     owns = np.zeros(len(asked), bool)
     owns[first] = total > 0
@@ -109,25 +114,27 @@ def discounted(counts: np.ndarray, factors: np.ndarray) -> np.ndarray:
 def ask_contexts(row, buckets: int, order: int, model: "Model") -> dict:
     """Per context the count, discounted count and lower-order probability of the successors that this chunk owns."""
     chunk = Chunk(row)
-    grams, lower = Grams(chunk, order).by_context(), token_values(chunk, row.lower, order - 1)
+    lower, shorter = run_probabilities(chunk, row, order - 1, model)
+    grams = Grams(chunk, order)
+    contexts = Contexts(chunk, grams, shorter, order)
     owns = joined((a["owns"] for a in row.grams), "?")[0]
     counts = joined((a["counts"] for a in row.grams), "<u4")[0][owns].astype(np.int64)
-    of, size = grams.of[owns], len(grams.contexts)
+    of, size = contexts.of[owns], len(contexts.keys)
     # Few texts are held out, so few contexts have a successor that training never saw.
     unseen = np.zeros(size, bool)
-    unseen[grams.of[joined((a["counts"] for a in row.grams), "<u4")[0] == 0]] = True
+    unseen[contexts.of[joined((a["counts"] for a in row.grams), "<u4")[0] == 0]] = True
     sums = [np.bincount(of, x, size).astype("<f8") for x in (
-        counts, discounted(counts, model.discounts[order]), lower[grams.first[owns]])]
-    edges = bucket_edges(grams.contexts, buckets)
+        counts, discounted(counts, model.discounts[order]), lower[contexts.lower[owns]])]
+    edges = bucket_edges(contexts.keys, buckets)
     spans = list(zip(edges, edges[1:]))
-    return {"names": [packed_ascending(grams.contexts[i:j]) for i, j in spans], "unseen": [packed(unseen[i:j]) for i, j in spans]} | {
+    return {"names": [packed_ascending(contexts.keys[i:j]) for i, j in spans], "unseen": [packed(unseen[i:j]) for i, j in spans]} | {
         name: [packed_repeats(x[i:j]) for i, j in spans] for name, x in zip(("whole", "taken", "mass"), sums)}
 
 
 def weigh_contexts(rows: pd.DataFrame) -> pd.DataFrame:
     """Per asked context what its counts are divided by, and the weight of its unseen successors if the chunk has any."""
     asked, cuts = joined(rows["names"], "<u8", ascending)
-    contexts, which = np.unique(asked, return_inverse=True)
+    contexts, _, which = distinct(asked)
     whole, taken, mass = (np.bincount(which, joined(rows[c], "<f8", repeats)[0], len(contexts)) for c in ("whole", "taken", "mass"))
     seen = whole > 0
     whole += taken >= whole - 1e-9  # a context without discounted successors still leaves room for unseen ones
@@ -157,38 +164,51 @@ class Model:
         self.total, self.known, self.discounts = total, known, {}
 
 
-def token_values(chunk: Chunk, values: bytes, order: int) -> np.ndarray:
-    """Probabilities kept per distinct run of ``order`` words, for every token that ends such a run."""
-    return repeats(values)[chunk.tokens if order == 1 else Grams(chunk, order).which]
-
-
 def with_word_probabilities(row, model: Model) -> dict:
     """What later steps need of the word counts: each word's probability, and per text its score and known words."""
     chunk = Chunk(row)
     count = joined((a["counts"] for a in row.unigrams), "<u8")[0]
     lower = (count.astype(float) + 1) / (model.total + model.known + 1)
     known = np.add.reduceat((count > 0)[chunk.tokens].astype("<i8"), chunk.starts)
-    return {"lower": packed_repeats(lower), "base": packed(np.add.reduceat(np.log10(lower)[chunk.tokens], chunk.starts)), "known": packed(known)}
+    base = np.add.reduceat(np.log10(lower)[chunk.tokens], chunk.starts)
+    return {"learnt": [packed_repeats(lower)], "base": packed(base), "known": packed(known)}
 
 
-def run_probabilities(chunk: Chunk, row, order: int, model: Model) -> tuple[np.ndarray, np.ndarray]:
-    """The probability of the last word of each distinct run of ``order`` words, and the run that each token ends."""
-    grams, lower = Grams(chunk, order).by_context(), token_values(chunk, row.lower, order - 1)
-    counts = joined((a["counts"] for a in row.grams), "<u4")[0].astype(np.int64)
-    whole, backoff = (joined((a[c] for a in row.contexts), "<f8", repeats)[0][grams.of] for c in ("whole", "backoff"))
-    return np.where(counts > 0, discounted(counts, model.discounts[order]) / whole, backoff * lower[grams.first]), grams.which
+def answers(row) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of the longest runs asked so far: the count of each, and what their contexts' counts and unseen successors weigh."""
+    whole, backoff = (joined((a[c] for a in row.contexts), "<f8", repeats)[0] for c in ("whole", "backoff"))
+    return joined((a["counts"] for a in row.grams), "<u4")[0], whole, backoff
 
 
-def with_run_probabilities(row, order: int, model: Model) -> dict:
-    return {"lower": packed_repeats(run_probabilities(Chunk(row), row, order, model)[0]), "base": row.base, "known": row.known}
+def with_answers(row) -> dict:
+    """Counts and weights take less than half the room of the probabilities that follow from them."""
+    counts, whole, backoff = answers(row)
+    return {"learnt": [*row.learnt, packed(counts), packed_repeats(whole), packed_repeats(backoff)], "base": row.base, "known": row.known}
+
+
+def run_probabilities(chunk: Chunk, row, order: int, model: Model) -> tuple[np.ndarray, Grams]:
+    """The probability of the last word of each distinct run of ``order`` words, and these runs."""
+    grams = Grams(chunk, order)
+    if order == 1:
+        return repeats(row.learnt[0]), grams
+    lower, shorter = run_probabilities(chunk, row, order - 1, model)
+    contexts = Contexts(chunk, grams, shorter, order)
+    if len(row.learnt) > 3 * (order - 1):
+        counts, whole, backoff = row.learnt[3 * order - 5:3 * order - 2]
+        counts, whole, backoff = numbers(counts, "<u4"), repeats(whole), repeats(backoff)
+    else:
+        counts, whole, backoff = answers(row)
+    counts = counts.astype(np.int64)
+    seen = discounted(counts, model.discounts[order]) / whole[contexts.of]
+    return np.where(counts > 0, seen, backoff[contexts.of] * lower[contexts.lower]), grams
 
 
 def score_chunk(row, order: int, model: Model) -> pd.DataFrame:
     chunk, base = Chunk(row), numbers(row.base, "<f8")
     score = base
     if order > 1:
-        found, which = run_probabilities(chunk, row, order, model)
-        score = np.add.reduceat(np.log10(found)[which], chunk.starts)
+        found, grams = run_probabilities(chunk, row, order, model)
+        score = np.add.reduceat(np.log10(found)[grams.which], chunk.starts)
     return pd.DataFrame({
         "doc_id": pd.array(chunk.docs, "Int64"), "held_out": chunk.held, "n_tokens": chunk.sizes.astype(np.int64),
         "n_known": numbers(row.known, "<i8"), "train_tokens": model.total, "base_score": base, "score": score})
@@ -201,7 +221,7 @@ def stored_chunks(counted: DataFrame, learn: Callable) -> Stored:
             for row in batch.itertuples():
                 yield pd.DataFrame([{name: getattr(row, name) for name in OF_CHUNK} | learn(row)])
 
-    return Stored(counted.mapInPandas(run, f"{CHUNK}, lower binary, base binary, known binary"), "chunks")
+    return Stored(counted.mapInPandas(run, f"{CHUNK}, learnt array<binary>, base binary, known binary"), "chunks")
 
 
 def katz_scores(docs: DataFrame, held_out: Column, order: int = 3, bucket_words: int = 2_000_000) -> DataFrame:
@@ -217,7 +237,7 @@ def katz_scores(docs: DataFrame, held_out: Column, order: int = 3, bucket_words:
     buckets = max(1, int((tokens or 0) // bucket_words))
     words = replies_to(chunks.df, ask_words, "words binary, seen binary", count_words, "counts binary, known long", buckets, "unigrams")
     model = Model(total, words.df.agg(F.sum("known")).first()[0] or 0)
-    # Each step keeps one probability per distinct run and drops the counts and weights that it came from.
+    # Each step keeps the counts of runs and the weights of contexts, packed, and drops the tables that they came from.
     known = stored_chunks(with_replies(chunks.df, words.df, "unigrams"), partial(with_word_probabilities, model=model))
     drop(chunks, words)
     counted = known.df
@@ -233,7 +253,7 @@ def katz_scores(docs: DataFrame, held_out: Column, order: int = 3, bucket_words:
             weigh_contexts, "whole binary, backoff binary", buckets, "contexts")
         counted = with_replies(answers.df, contexts.df, "contexts")
         if n < order:
-            known = stored_chunks(counted, partial(with_run_probabilities, order=n, model=model))
+            known = stored_chunks(counted, with_answers)
             drop(answers, contexts)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedstatus.session import fresh_dir
+from feedstatus.session import dropping_shuffles, fresh_dir
 
 
 class Stored:
@@ -16,7 +16,8 @@ class Stored:
     def __init__(self, df: DataFrame, name: str):
         self.spark: SparkSession = df.sparkSession
         self.path = fresh_dir(self.spark, "corpus", name)
-        df.write.option("compression", "zstd").parquet(self.path)
+        with dropping_shuffles(self.spark):
+            df.write.option("compression", "zstd").parquet(self.path)
         self.df = self.spark.read.schema(df.schema).parquet(self.path)
 
     def drop(self) -> None:

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedstatus.llm import katz
-from feedstatus.llm.chunks import END, numbers, packed, word_hashes
+from feedstatus.llm.chunks import END, distinct, numbers, packed, word_hashes
 from feedstatus.llm.components import connected_components
 from feedstatus.llm.katz import katz_scores
 from feedstatus.llm.line_dedup import remove_repeated_lines, repeated_lines
@@ -216,6 +216,16 @@ def test_successors_of_one_word_are_spread_over_groups():
     assert sum(asked) == 40_001 and max(asked) < 6_000
 
 
+def test_distinct_numbers_are_those_of_a_full_sort():
+    """Numbers that differ in any bit stay apart, also those that differ in the lowest ones alone."""
+    r = np.random.default_rng(4)
+    spread, close = r.integers(0, 2**64, 500, np.uint64, endpoint=False), np.uint64(7 << 40) + r.integers(0, 60, 500, np.uint64)
+    for values in (np.r_[spread, close, spread][r.permutation(1500)], close[:1], close[:0]):
+        found, place, which = distinct(values)
+        expected, inverse = np.unique(values, return_inverse=True)
+        assert (found == expected).all() and (which == inverse).all() and (values[place] == found).all()
+
+
 def test_katz_order_three(spark):
     """Made-up texts in which a word follows from the two before it."""
     r, rows = random.Random(5), []
