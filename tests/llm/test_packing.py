@@ -4,6 +4,7 @@ import random
 
 from tokenizers import Tokenizer
 
+from feedstatus.llm import tokens
 from feedstatus.llm.packing import pack_documents
 from feedstatus.llm.tokens import Encoder, vocabulary
 
@@ -21,6 +22,16 @@ def test_ids_are_those_of_the_whole_text():
     assert 50256 in memoryview(encode(["a <|endoftext|> b"])[0]).cast("I").tolist()
 
 
+def test_words_in_use_are_encoded_once(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHED_WORDS", 3)
+    encode, learned = Encoder(vocabulary()), []
+    learn = encode.learn
+    monkeypatch.setattr(encode, "learn", lambda words: learned.extend(words) or learn(words))
+    for _ in range(3):
+        encode(["of words, more words than are kept. Words"])
+    assert sorted(learned) == ["Words", "are", "kept", "more", "than", "words"]
+
+
 def test_little_padding(spark):
     r = random.Random(2)
     docs = spark.createDataFrame([(k, "a " * r.randint(1, 900)) for k in range(2000)], "doc_id long, text string").repartition(6)
